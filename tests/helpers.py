@@ -15,6 +15,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every feed of ``root`` as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET memory_limit = '6GB'")
+    con.execute("SET threads = 4")
     for name in FEEDS:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
