@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import tempfile
 
 import duckdb
 
@@ -17,6 +18,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     con.execute("SET TimeZone = 'UTC'")
     con.execute("SET memory_limit = '6GB'")
     con.execute("SET threads = 4")
+    con.execute(f"SET temp_directory = '{tempfile.mkdtemp(prefix='ledgermatch-duck-')}'")
     for name in FEEDS:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
@@ -66,6 +68,9 @@ def duck_rows(con, sql):
 
 
 def assert_same(df, con, sql, tol=1e-6):
+    """Same column names, and the same rows in any order."""
+    names = [d[0] for d in con.execute(sql).description]
+    assert list(df.columns) == names, (df.columns, names)
     got, want = spark_rows(df), duck_rows(con, sql)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
