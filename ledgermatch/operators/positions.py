@@ -67,18 +67,30 @@ def live_positions(book: DataFrame) -> DataFrame:
                        & contains_not("account", "_"))
 
 
-def clean_book(book: DataFrame, date=None) -> DataFrame:
-    """The book export as the reconciliation reads it.
+BOOK_COLUMNS = ("position_date", "account", "instrument", "scale", "units",
+                "price", "mv")
 
-    Cash at par first, then live rows with a units or market value, then
-    identical rows once (over all seven columns, scale included).
+
+def book_rows(book: DataFrame, date=None) -> DataFrame:
+    """Cash at par, then live rows with a units or market value.
+
+    Identical rows are still present; :func:`clean_book` drops them, and
+    :func:`reconcile` drops them inside its join partitioning.
     """
     if date is not None:
         book = book.filter(F.col("position_date") == F.lit(date).cast("date"))
     book = live_positions(cash_at_par(book))
     book = book.dropna(how="all", subset=["units", "mv"])
-    return book.select("position_date", "account", "instrument", "scale",
-                       "units", "price", "mv").distinct()
+    return book.select(*BOOK_COLUMNS)
+
+
+def clean_book(book: DataFrame, date=None) -> DataFrame:
+    """The book export as the reconciliation reads it.
+
+    Cash at par first, then live rows with a units or market value, then
+    identical rows once (over all seven columns, scale included).
+    """
+    return book_rows(book, date).distinct()
 
 
 def alias_security(df: DataFrame, column: str, mapping: dict) -> DataFrame:
@@ -119,7 +131,7 @@ def master_attributes(securities: DataFrame) -> DataFrame:
 def _book_side(book: DataFrame) -> DataFrame:
     return book.select(
         F.col("position_date"), F.col("account").alias("account_id"),
-        F.col("instrument").alias("security_id"),
+        F.col("instrument").alias("security_id"), "scale",
         F.col("units").alias("units_book"), F.col("price").alias("price_book"),
         F.col("mv").alias("mv_book"))
 
@@ -130,7 +142,29 @@ def _custodian_side(consolidated: DataFrame) -> DataFrame:
         F.col("account_code").alias("account_id"), "security_id",
         F.col("units").alias("units_custodian"),
         F.col("price").alias("price_custodian"),
-        F.col("mv").alias("mv_custodian")).distinct()
+        F.col("mv").alias("mv_custodian"))
+
+
+def _null_standin(type_name: str) -> F.Column:
+    """Stand-in for a null key part; a separate null flag keeps it exact."""
+    return {"date": F.lit("1970-01-01").cast("date"),
+            "string": F.lit("")}[type_name]
+
+
+def _match_keys(df: DataFrame, keys) -> tuple[DataFrame, list[str]]:
+    """Add null-safe match columns for ``keys``: value-or-stand-in and is-null.
+
+    Equality on these columns is exactly null-safe equality on the keys,
+    but as plain columns they let one hash partitioning serve both the
+    de-duplication of a side and the join.
+    """
+    cols, names = {}, []
+    for i, k in enumerate(keys):
+        standin = _null_standin(df.schema[k].dataType.typeName())
+        cols[f"_mk{i}"] = F.coalesce(F.col(k), standin)
+        cols[f"_mn{i}"] = F.col(k).isNull()
+        names += [f"_mk{i}", f"_mn{i}"]
+    return df.withColumns(cols), names
 
 
 def compare_positions(matched: DataFrame,
@@ -179,27 +213,37 @@ def label_cash(df: DataFrame, cash_id: str = BOOK_CASH_ID) -> DataFrame:
     })
 
 
-def reconcile(book_clean: DataFrame, consolidated: DataFrame,
+def reconcile(book: DataFrame, consolidated: DataFrame,
               securities: DataFrame,
               tolerances: Tolerances = DEFAULT_TOLERANCES,
               by_snapshot: bool = False) -> DataFrame:
-    """Reconcile cleaned book rows with consolidated custodian lots.
+    """Reconcile book rows with consolidated custodian lots.
 
-    With ``by_snapshot`` the book rows carry the snapshot date they belong
-    to and the match includes it, so many snapshot dates reconcile in one
-    job without mixing.
+    ``book`` holds rows as :func:`book_rows` gives them (or already
+    de-duplicated ones); identical book rows and identical consolidated
+    rows count once. With ``by_snapshot`` the book rows carry the snapshot
+    date they belong to and the match includes it, so many snapshot dates
+    reconcile in one job without mixing.
     """
-    book = _book_side(book_clean)
+    book = _book_side(book)
     if by_snapshot:
         book = book.withColumn("snapshot_date", F.col("position_date"))
     cust = _custodian_side(consolidated)
+    keys = (("snapshot_date",) if by_snapshot else ()) + RECON_KEYS
+    # Each side is hash-partitioned once on the null-safe match columns;
+    # dropping identical rows and the full join then reuse that partitioning
+    # instead of shuffling again. After consolidation a key holds a handful
+    # of rows per side, so no partition is hot.
+    book, match = _match_keys(book, keys)
+    cust, _ = _match_keys(cust, keys)
+    book = book.repartition(*match).distinct().drop("scale")
+    cust = cust.repartition(*match).distinct()
     if not by_snapshot:
         cust = cust.drop("snapshot_date")
-    keys = (("snapshot_date",) if by_snapshot else ()) + RECON_KEYS
     b, c = book.alias("b"), cust.alias("c")
     cond = None
-    for k in keys:
-        e = F.col(f"b.{k}").eqNullSafe(F.col(f"c.{k}"))
+    for m in match:
+        e = F.col(f"b.{m}") == F.col(f"c.{m}")
         cond = e if cond is None else cond & e
     joined = b.join(c, cond, "full").select(
         *[F.coalesce(F.col(f"b.{k}"), F.col(f"c.{k}")).alias(k) for k in keys],
@@ -219,7 +263,7 @@ def daily_recon(book: DataFrame, lots: DataFrame, securities: DataFrame,
                 date, cash_alias: str = CUSTODIAN_CASH_ID,
                 tolerances: Tolerances = DEFAULT_TOLERANCES) -> DataFrame:
     """Full reconciliation report of one snapshot date."""
-    return reconcile(clean_book(book, date),
+    return reconcile(book_rows(book, date),
                      consolidate_lots(lots, cash_alias, snapshot_date=date),
                      securities, tolerances)
 
@@ -239,9 +283,9 @@ def multi_day_recon(book: DataFrame, lots: DataFrame, securities: DataFrame,
         book = book.filter(F.col("position_date").isin(*dates))
     folder_dates = lots.select(
         F.col("snapshot_date").alias("position_date")).distinct()
-    book_rows = clean_book(book).join(F.broadcast(folder_dates),
-                                      "position_date", "left_semi")
-    return reconcile(book_rows, consolidate_lots(lots, cash_alias), securities,
+    book_live = book_rows(book).join(F.broadcast(folder_dates),
+                                     "position_date", "left_semi")
+    return reconcile(book_live, consolidate_lots(lots, cash_alias), securities,
                      tolerances, by_snapshot=True)
 
 
@@ -276,7 +320,7 @@ def security_master_conflicts(securities: DataFrame) -> DataFrame:
 
 __all__ = [
     "BOOK_CASH_ID", "CUSTODIAN_CASH_ID", "Tolerances", "DEFAULT_TOLERANCES",
-    "clean_book", "consolidate_lots", "daily_recon", "multi_day_recon",
+    "book_rows", "clean_book", "consolidate_lots", "daily_recon", "multi_day_recon",
     "breaks_only", "reconcile", "compare_positions", "NON_MARKETABLE_TYPES",
     "TRUE_PE_TYPES", "security_classification", "security_master_conflicts",
 ]

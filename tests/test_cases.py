@@ -97,6 +97,31 @@ def test_daily_recon_hand_case(recon_case):
     assert all(r.reconciled is False for r in breaks)
 
 
+def test_recon_matches_null_keys_and_keeps_scale_variants(spark):
+    t = dt.datetime(2024, 1, 2, 6, 0)
+    book = frame(spark, schemas.BOOK_POSITIONS, [
+        (D, None, "EQ1", 1.0, 10.0, 1.0, 10.0, "f"),
+        (D, "A1", None, 1.0, 7.0, 1.0, 7.0, "f"),
+        # Two rows differing only in scale both stay; the repeat goes.
+        (D, "A2", "EQ1", 1.0, 3.0, 1.0, 3.0, "f"),
+        (D, "A2", "EQ1", 2.0, 3.0, 1.0, 3.0, "f"),
+        (D, "A2", "EQ1", 2.0, 3.0, 1.0, 3.0, "f"),
+    ])
+    lots = frame(spark, schemas.CUSTODIAN_LOTS, [
+        (D, D, None, "EQ1", 10.0, 1.0, 10.0, t),
+        (D, D, "A1", None, 7.0, 1.0, 7.0, t),
+        (D, D, "A2", "EQ1", 3.0, 1.0, 3.0, t),
+    ])
+    master = frame(spark, schemas.SECURITIES, [("EQ1", "Eq 1", "E1", "cs", "USD", 1.0)])
+    rows = pos.daily_recon(book, lots, master, D).collect()
+    null_account = [r for r in rows if r.account_id is None]
+    null_security = [r for r in rows if r.security_id is None]
+    assert [(r.units_book, r.units_custodian) for r in null_account] == [(10.0, 10.0)]
+    assert [(r.units_book, r.units_custodian) for r in null_security] == [(7.0, 7.0)]
+    a2 = [r for r in rows if r.account_id == "A2"]
+    assert [(r.units_book, r.units_custodian) for r in a2] == [(3.0, 3.0), (3.0, 3.0)]
+
+
 def test_new_and_fixed_breaks_keep_multiplicity(spark):
     cols = "account_id string, security_id string, v int"
     prev = spark.createDataFrame([("A1", "S1", 1), ("A1", "S2", 2), (None, "S4", 3)], cols)
