@@ -150,6 +150,31 @@ def break_aging(keys: DataFrame, dates: DataFrame) -> DataFrame:
         F.min("snapshot_date").over(run_all).alias("first_open_date"))
 
 
+def break_resolutions(keys: DataFrame, dates: DataFrame) -> DataFrame:
+    """Every break run that was fixed, with how long it stayed open.
+
+    A run is a stretch of consecutive snapshot dates on which a key breaks
+    (gaps and islands, as in :func:`break_aging`); it is resolved when the
+    next snapshot date exists and the key no longer breaks there. Runs
+    still open on the last date are left out. A run that was already open
+    on the first date of the history is flagged, since it may have opened
+    earlier. Each group holds at most one row per snapshot date.
+    """
+    k = keys.join(F.broadcast(dates), "snapshot_date")
+    by_key = Window.partitionBy(*BREAK_KEY).orderBy("idx")
+    k = k.withColumn("_run", F.col("idx") - F.row_number().over(by_key))
+    runs = k.groupBy(*BREAK_KEY, "_run").agg(
+        F.min("snapshot_date").alias("first_open_date"),
+        F.max("snapshot_date").alias("last_open_date"),
+        F.min("idx").alias("_first"), F.max("idx").alias("_last"),
+        F.count(F.lit(1)).cast("int").alias("open_days"))
+    fixed = dates.select((F.col("idx") - 1).alias("_last"),
+                         F.col("snapshot_date").alias("fixed_date"))
+    return runs.join(F.broadcast(fixed), "_last").select(
+        *BREAK_KEY, "first_open_date", "last_open_date", "fixed_date",
+        "open_days", (F.col("_first") == 1).alias("open_since_first_snapshot"))
+
+
 def break_churn(keys: DataFrame, dates: DataFrame) -> DataFrame:
     """Keys opened, closed and kept per snapshot date versus the one before."""
     k = keys.join(F.broadcast(dates), "snapshot_date")

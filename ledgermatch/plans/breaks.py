@@ -165,6 +165,20 @@ def break_churn_daily(spark: SparkSession, root: str,
     return brk.break_churn(keys, brk.date_index(lake.custodian_lots))
 
 
+def break_resolution_time(spark: SparkSession, root: str,
+                          cash_alias: str = pos.CUSTODIAN_CASH_ID,
+                          tolerances: pos.Tolerances = pos.DEFAULT_TOLERANCES
+                          ) -> DataFrame:
+    """Every fixed break with the dates it was open and for how many snapshots.
+
+    Operations track how quickly breaks get resolved; this lists each run
+    of consecutive breaking snapshot dates that ended before the last one.
+    """
+    lake = Lake(spark, root)
+    keys = brk.open_keys(_multi_day_breaks(lake, cash_alias, tolerances))
+    return brk.break_resolutions(keys, brk.date_index(lake.custodian_lots))
+
+
 def position_day_changes(spark: SparkSession, root: str) -> DataFrame:
     """Day-over-day change in custodian unit totals per account and security."""
     lake = Lake(spark, root)

@@ -133,6 +133,23 @@ def test_new_and_fixed_breaks_keep_multiplicity(spark):
     assert fixed == [1]
 
 
+def test_break_resolutions_runs_and_censoring(spark):
+    d = [dt.date(2024, 1, i) for i in range(1, 6)]
+    dates = brk.date_index(spark.createDataFrame([(x,) for x in d], "snapshot_date date"))
+    keys = spark.createDataFrame([
+        (d[0], "A1", "S1"), (d[1], "A1", "S1"), (d[3], "A1", "S1"),
+        (d[2], "A1", "S2"), (d[3], "A1", "S2"), (d[4], "A1", "S2"),
+        (d[1], None, "S3"),
+    ], "snapshot_date date, account_id string, security_id string")
+    got = sorted((tuple(r) for r in brk.break_resolutions(keys, dates).collect()),
+                 key=lambda r: (r[0] is None, r[0] or "", r[1], r[2]))
+    assert got == [
+        ("A1", "S1", d[0], d[1], d[2], 2, True),
+        ("A1", "S1", d[3], d[3], d[4], 1, False),
+        (None, "S3", d[1], d[1], d[2], 1, False),
+    ]
+
+
 def test_break_matrix_zero_fills_and_drops_all_zero_keys(spark):
     d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
     t = dt.datetime(2024, 1, 1)
