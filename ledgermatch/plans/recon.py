@@ -92,13 +92,19 @@ def recon_audit_sample(spark: SparkSession, root: str, date=None, k: int = 25,
                        seed: int = 7, buckets: int = 64) -> DataFrame:
     """A uniform random sample of up to k reconciliation rows per category.
 
-    Each row gets a seeded random key and the k smallest keys of a category
-    are its sample (uniform, without replacement). A category may hold most
-    rows, so the top-k runs in two levels: first per (category, bucket of
-    the key), then per category over at most ``k * buckets`` survivors.
+    Each row gets a seeded pseudo-random key in [0, 1), a hash of the seed
+    and the row's own values, and the k smallest keys of a category are its
+    sample (bottom-k: uniform, without replacement). Hashing the row rather
+    than drawing ``rand`` makes the key independent of row order, so a task
+    recomputed after a lost executor picks the same rows. A category may
+    hold most rows, so the top-k runs in two levels: first per (category,
+    bucket of the key), then per category over at most ``k * buckets``
+    survivors.
     """
     recon = daily_position_recon(spark, root, date)
-    keyed = recon.withColumn("_r", F.rand(seed)).withColumn(
+    digest = F.xxhash64(F.lit(seed), *[F.col(c) for c in recon.columns])
+    key = F.shiftrightunsigned(digest, 11).cast("double") / F.lit(float(2 ** 53))
+    keyed = recon.withColumn("_r", key).withColumn(
         "_b", F.floor(F.col("_r") * F.lit(buckets)))
     first = Window.partitionBy("category", "_b").orderBy("_r")
     final = Window.partitionBy("category").orderBy("_r")
