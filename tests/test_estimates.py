@@ -78,3 +78,11 @@ def test_audit_sample_counts_and_membership(spark, data_dir):
     per_cat = Counter(r.category for r in population)
     got_cat = Counter(r.category for r in sample)
     assert got_cat == Counter({c: min(25, n) for c, n in per_cat.items()})
+
+
+def test_audit_sample_depends_on_seed(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    first = recon.recon_audit_sample(spark, root, k=25, seed=3).collect()
+    other = recon.recon_audit_sample(spark, root, k=25, seed=4).collect()
+    assert Counter(r.category for r in first) == Counter(r.category for r in other)
+    assert sorted(map(tuple, first)) != sorted(map(tuple, other))
