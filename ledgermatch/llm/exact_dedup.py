@@ -17,8 +17,12 @@ from ledgermatch.llm.tasks import written
 from ledgermatch.llm.words import ascii_lower
 from ledgermatch.session import shared_dir
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives in a store on disk, without room set aside for each partition's logs.
+ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 SALTS = 32
 
 
@@ -34,8 +38,9 @@ def located(docs: DataFrame) -> DataFrame:
 
 def _follow(spark: SparkSession, entries: DataFrame, path: str, checkpoint: str) -> DataFrame:
     """Bring the state up to date with the entries; digest, keep, group_size."""
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ON_DISK)
+    before = {key: spark.conf.get(key, None) for key in ON_DISK}
+    for key, value in ON_DISK.items():
+        spark.conf.set(key, value)
     try:
         stream = (spark.readStream.schema(entries.schema).parquet(path)
                   .groupBy("digest")
@@ -44,13 +49,11 @@ def _follow(spark: SparkSession, entries: DataFrame, path: str, checkpoint: str)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True)
          .start().awaitTermination())
         state = spark.read.format("statestore").load(checkpoint)
+        return written(state.select("key.digest", F.col("value.max").alias("keep"),
+                                    F.col("value.count").alias("group_size")), "digest-state")
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
-    return state.select("key.digest", F.col("value.max").alias("keep"),
-                        F.col("value.count").alias("group_size"))
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def deduplicate(docs: DataFrame, work: str | None = None, digest=text_digest) -> DataFrame:
