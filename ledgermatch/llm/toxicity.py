@@ -1,8 +1,8 @@
 """Toxic spans, tagged by a linear-chain conditional random field.
 
 Labels say which documents are toxic, not which words. So words are labelled
-first: the fewest words or word beginnings that account for the toxic documents
-and are missing from the clean ones mark the toxic tokens. The field learns
+first: words and word beginnings that toxic documents have far more often than
+chance allows, and clean ones hardly ever, mark the toxic tokens. The field learns
 from these tokens and their surroundings. Forward-backward gives each token's
 probability to be toxic; the highest one is the document's score.
 """
@@ -87,11 +87,12 @@ class ToxicField:
 
 
 def telling_features(toxic: list[np.ndarray], clean: list[np.ndarray]) -> np.ndarray:
-    """Features that account for the toxic documents: again and again the one
-    in most documents not yet accounted for, if hardly any clean one has it.
+    """Features that mark toxic documents and that hardly any clean one has.
 
-    Each list holds the features of one document. Rare words that copies of a
-    toxic document share are passed over, as its toxic words come first.
+    Each list holds the features of one document. A feature is taken if so
+    many toxic documents have it that chance can't explain it. What toxic
+    documents are left without any are then accounted for by as few further
+    features as possible: again and again the one that most of them have.
     """
     if not toxic:
         return np.zeros(0, np.uint64)
@@ -102,20 +103,23 @@ def telling_features(toxic: list[np.ndarray], clean: list[np.ndarray]) -> np.nda
         seen, times = np.unique(np.concatenate(clean), return_counts=True)
         at = np.minimum(np.searchsorted(seen, names), len(seen) - 1)
         in_clean = np.where(seen[at] == names, times[at], 0)
-    allowed = (in_clean / max(len(clean), 1) <= 0.01 * n / len(toxic)) & (names != 0)
-    keep = allowed[feature]
-    owner, feature, chosen = owner[keep], feature[keep], []
-    while len(feature):
-        count = np.bincount(feature)
-        # Among equals, the feature that most toxic documents have in all.
-        best = int(np.argmax(count + n[:len(count)] / (n.max() + 1)))
-        if count[best] < 2:
-            break
-        chosen.append(best)
+    allowed = (in_clean / max(len(clean), 1) <= 0.01 * n / len(toxic))
+    share = len(toxic) / (len(toxic) + len(clean) + 1)
+    chosen = allowed & (n * -np.log(share) > np.log(len(names)) + 3)
+
+    def without(found: np.ndarray) -> np.ndarray:
         covered = np.zeros(len(toxic), bool)
-        covered[owner[feature == best]] = True
-        left = ~covered[owner]
+        covered[owner[found]] = True
+        return ~covered[owner]
+
+    left = without(chosen[feature]) & allowed[feature]
+    while left.any():
         owner, feature = owner[left], feature[left]
+        best = np.bincount(feature)
+        if best.max() < 2:
+            break
+        chosen[best.argmax()] = True
+        left = without(feature == best.argmax())
     return names[chosen]
 
 
@@ -123,12 +127,15 @@ def fit_field(texts: list[str], toxic: list[int], rounds: int = 80) -> ToxicFiel
     """A field from documents and their labels (1: toxic)."""
     features, _, _, lengths = tokens([t.encode().lower() for t in texts])
     bounds, label = np.concatenate([[0], np.cumsum(lengths)]), np.asarray(toxic, bool)
-    by_doc = [np.unique(features[a:b]) for a, b in zip(bounds, bounds[1:])]
-    telling = telling_features([f for f, t in zip(by_doc, label) if t], [f for f, t in zip(by_doc, label) if not t])
+    by_doc = [np.setdiff1d(features[a:b], [np.uint64(0)]) for a, b in zip(bounds, bounds[1:])]
+    # Near-copies share their rare words; those alike in their least hashes count once.
+    apart = {(t, *(mix(f * np.uint64(k)).min(initial=2**64 - 1) for k in (1, 3))): (f, t)
+             for f, t in zip(by_doc, label)}.values()
+    telling = telling_features([f for f, t in apart if t], [f for f, t in apart if not t])
     marked = (HashTable(telling).find(features.ravel()).reshape(features.shape) >= 0).any(axis=1)
     marked &= np.repeat(label, lengths)
-    known = np.unique(features[marked])
-    table = HashTable(known[known != 0])
+    known = np.setdiff1d(features[marked], [np.uint64(0)])
+    table = HashTable(known)
     found = table.find(features.ravel()).reshape(features.shape)
 
     # Stretches with a known feature, and one in eight of the others.
@@ -173,8 +180,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicField:
             .filter("text is not null").select("doc_id", "text", "toxic"))
 
     def learn(documents: Iterator[tuple]) -> Iterator[tuple]:
-        found = sorted(documents)
-        yield pickle.dumps(fit_field([r[1] for r in found], [r[2] for r in found])),
+        found = sorted({(text, toxic) for _, text, toxic in documents})  # copies count once
+        yield pickle.dumps(fit_field([text for text, _ in found], [toxic for _, toxic in found])),
 
     fitted = map_rows(rows.repartition(1), learn, "field binary").collect()
     return pickle.loads(fitted[0]["field"]) if fitted else fit_field([], [])
