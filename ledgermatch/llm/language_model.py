@@ -83,8 +83,16 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def vocabulary(words: DataFrame, own: int = OWN_SYMBOLS, common: int = COMMON_WORDS) -> Vocabulary:
-    """What tasks need to know of the counts; its size has a bound."""
-    top = words.orderBy(F.desc("n"), "word").limit(common).toPandas()
+    """What tasks need to know of the counts; its size has a bound.
+
+    Common words are those above the lowest count that at most `common` reach,
+    with counts in steps of one per cent.
+    """
+    level = F.floor(100 * F.log("n"))
+    levels = words.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    fitting = [r["level"] for r, n in zip(levels, np.cumsum([r["count"] for r in levels])) if n <= common]
+    top = (words.filter(level >= fitting[-1] if fitting else F.lit(False)).toPandas()
+           .sort_values(["n", "word"], ascending=[False, True], ignore_index=True))
     own = min(own, len(top))
     totals = np.zeros((2, ENDINGS), np.int64)
     for row in words.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
@@ -192,7 +200,7 @@ def train(texts: DataFrame, vocab: Vocabulary, states: int = 8, rounds: int = 6,
         def expect(batches: Iterator[list]) -> Iterator[list]:
             total = np.zeros((1 + states + vocab_symbols, states))
             rows = ((s.as_py(),) for (column,) in batches for s in column)
-            for block in blocks(rows, lambda r: 4 * len(r[0])):
+            for block in blocks(rows, lambda r: 8 * len(r[0])):
                 lengths = np.concatenate([[STRETCH] * (n // STRETCH) + [n % STRETCH] * (n % STRETCH > 0)
                                           for n in (len(r[0]) // 2 for r in block)]).astype(np.int64)
                 start, move, emitted = shared.value.expect(
@@ -230,7 +238,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     model = share(docs.sparkSession, train(read.filter(~F.col("held_out")), vocab))
 
     def forward(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for block in blocks(rows, lambda r: 4 * len(r[-1])):
+        for block in blocks(rows, lambda r: len(r[-1])):
             lengths = np.array([len(r[-1]) // 2 for r in block])
             symbols = np.frombuffer(b"".join(r[-1] for r in block), np.uint16)
             for (*keys, _), value in zip(block, model.value.log10(symbols, lengths)):

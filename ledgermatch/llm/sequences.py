@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 class TimeMajor:
@@ -32,7 +32,7 @@ class TimeMajor:
 
 
 def blocks(rows: Iterator[tuple], size) -> Iterator[list[tuple]]:
-    """Rows in lists of about 16 MB, as `size` tells of each; one row at least."""
+    """Rows in lists of about 8 MB, as `size` tells of each; one row at least."""
     held, total = [], 0
     for row in rows:
         held.append(row)

@@ -84,10 +84,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         return np.zeros(0, np.uint64)
     lengths = ends - starts
     first = np.cumsum(lengths) - lengths
-    place = np.arange(lengths.sum()) - np.repeat(first, lengths)
-    inside = data[place + np.repeat(starts, lengths)].astype(np.uint64) + np.uint64(1)
-    sums = np.add.reduceat(inside * powers(int(lengths.max()))[place], first)
-    return mix(sums ^ (lengths.astype(np.uint64) << np.uint64(56)))
+    place = np.arange(lengths.sum(), dtype=np.int32)
+    place -= np.repeat(first.astype(np.int32), lengths)
+    sums = data[place + np.repeat(starts.astype(np.int32), lengths)].astype(np.uint64)
+    sums += np.uint64(1)
+    sums *= powers(int(lengths.max()))[place]
+    return mix(np.add.reduceat(sums, first) ^ (lengths.astype(np.uint64) << np.uint64(56)))
 
 
 # True at the bytes that separate words: space, tab, line feed, vertical tab,
