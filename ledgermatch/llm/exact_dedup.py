@@ -73,8 +73,7 @@ def deduplicate(docs: DataFrame, work: str | None = None, digest=text_digest) ->
     work, run = work or shared_dir(spark, "exact-dedup"), uuid.uuid4().hex
     texts = docs.select("doc_id", "locator", ascii_lower(F.col("text")).alias("text"))
     texts = texts.withColumn("digest", digest(F.col("text")))
-    (texts.drop("text").withColumn("run", F.lit(run))
-     .write.mode("append").partitionBy("run").parquet(f"{work}/entries"))
+    texts.drop("text").write.parquet(f"{work}/entries/run={run}")
     entries = spark.read.parquet(f"{work}/entries")
     state = _follow(spark, entries, f"{work}/entries", f"{work}/checkpoint")
     entries = entries.filter(F.col("run") == run).drop("run")
