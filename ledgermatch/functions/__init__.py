@@ -105,3 +105,8 @@ def period_label(slug, start, end) -> Column:
 def negate(c) -> Column:
     """``-x`` with negative zero folded to zero."""
     return -col(c) + F.lit(0.0)
+
+
+def utc_midnight(date: str) -> F.Column:
+    """The start of a date in UTC, whatever the session's time zone is."""
+    return F.timestamp_micros(F.unix_date(date).cast("bigint") * F.lit(86_400_000_000))

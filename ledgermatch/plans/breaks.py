@@ -203,7 +203,7 @@ def snapshot_history_scan(spark: SparkSession, root: str, since=None
     lake = Lake(spark, root)
     txns = lake.custodian_txns
     if since is None:
-        since = resolve_since(resolve_today(lake.custodian_lots))
+        since = resolve_since(resolve_today(txns))
     return (txns.filter(F.col("snapshot_date") >= F.lit(since))
             .select(F.col("snapshot_date").alias("source"), *txn.TXN_COLUMNS))
 
@@ -217,7 +217,10 @@ def new_break_transaction_summary(spark: SparkSession, root: str, date=None,
     lake = Lake(spark, root)
     today, keys = _new_break_keys(lake, date, previous, cash_alias, tolerances)
     since = resolve_since(today, since)
-    current = brk.rows_for_keys(txn.current_transactions(lake.custodian_txns),
+    # A transaction's current version lies in its latest folder, so folders
+    # before the start date can't change what is counted.
+    scoped = lake.custodian_txns.filter(F.col("snapshot_date") >= F.lit(since))
+    current = brk.rows_for_keys(txn.current_transactions(scoped),
                                 keys, "account_code", "security_id1")
     activity = txn.activity_by_key(current, since)
     k, a = keys.alias("k"), activity.alias("a")

@@ -78,8 +78,7 @@ def top_break_accounts(spark: SparkSession, root: str, date=None, k: int = 20
     breaks = daily_recon_breaks(spark, root, date)
     per_account = (breaks.groupBy("account_id")
                    .agg(F.count(F.lit(1)).alias("break_rows"),
-                        F.coalesce(F.sum(F.coalesce("mv_diff", F.lit(0.0))),
-                                   F.lit(0.0)).alias("mv_diff_total")))
+                        F.coalesce(pos.exact_sum("mv_diff"), F.lit(0.0)).alias("mv_diff_total")))
     top = per_account.orderBy(F.col("mv_diff_total").desc(),
                               F.col("account_id").asc_nulls_last()).limit(k)
     rank = Window.orderBy(F.col("mv_diff_total").desc(),
@@ -93,7 +92,7 @@ def recon_audit_sample(spark: SparkSession, root: str, date=None, k: int = 25,
     """A uniform random sample of up to k reconciliation rows per category.
 
     Each row gets a seeded pseudo-random key in [0, 1), a hash of the seed
-    and the row's own values, and the k smallest keys of a category are its
+    and the row's own values (numbered, where rows are equal), and the k smallest keys of a category are its
     sample (bottom-k: uniform, without replacement). Hashing the row rather
     than drawing ``rand`` makes the key independent of row order, so a task
     recomputed after a lost executor picks the same rows. A category may
@@ -102,6 +101,8 @@ def recon_audit_sample(spark: SparkSession, root: str, date=None, k: int = 25,
     survivors.
     """
     recon = daily_position_recon(spark, root, date)
+    same = Window.partitionBy(*recon.columns).orderBy(F.lit(0))
+    recon = recon.withColumn("_copy", F.row_number().over(same))
     digest = F.xxhash64(F.lit(seed), *[F.col(c) for c in recon.columns])
     key = F.shiftrightunsigned(digest, 11).cast("double") / F.lit(float(2 ** 53))
     keyed = recon.withColumn("_r", key).withColumn(

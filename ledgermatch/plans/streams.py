@@ -22,8 +22,11 @@ from ledgermatch.streaming import reports as s_reports
 
 
 def _table_source(root: str, name: str):
-    """Stream a lake table's Parquet file out of the lake folder."""
-    return (root, f"{name}.parquet")
+    """A lake table as a stream's source, be it one file or a folder of parts.
+
+    Only as a pattern can the path of a single file be streamed.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
 def streaming_lot_ingest(spark: SparkSession, root: str,

@@ -142,11 +142,10 @@ def heavy_hitter_break_securities(spark: SparkSession, root: str,
     Counting per security aggregates partially on every task, so even a
     security with a third of all rows costs one row per task; the counts
     reported are exact, which meets any approximate-count bound. The total
-    is one scalar read back from the per-security counts.
+    is a scalar subquery over the same counts.
     """
     breaks = _history_breaks(spark, root)
     per = breaks.groupBy("security_id").agg(F.count(F.lit(1)).alias("break_rows"))
-    per = per.persist()
-    total = per.agg(F.sum("break_rows")).first()[0] or 0
+    total = per.agg(F.sum("break_rows")).scalar()
     return per.filter(F.col("security_id").isNotNull()
-                      & (F.col("break_rows") >= F.lit(share * total)))
+                      & (F.col("break_rows") >= F.lit(share) * total))

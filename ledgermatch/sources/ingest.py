@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +48,9 @@ def landed_counts(spark: SparkSession, target_root: str, date,
         path = f"{target_root.rstrip('/')}/{feed}"
         try:
             df = spark.read.schema(FEEDS[feed]).parquet(path)
-        except Exception:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             df = None
         n = (df.filter(F.col("snapshot_date") == F.lit(d)).select(F.count(F.lit(1)))
              .first()[0]) if df is not None else 0

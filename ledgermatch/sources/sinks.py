@@ -23,7 +23,7 @@ def write_report(df: DataFrame, path: str, order_by=(), skip_empty: bool = False
     out = order_report(df, order_by) if order_by else df
     writer = out.write.mode("overwrite")
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.option("header", True).option("escape", '"')
     writer.format(fmt).save(path)
     return True
 
@@ -41,8 +41,11 @@ def write_per_entity(df: DataFrame, path: str, entity_col: str = "entity_id",
     """One output folder per entity, each holding that entity's rows sorted.
 
     Repartitioning by the entity puts each entity in one task, so each
-    folder gets one file; an entity's series is bounded by its months.
+    folder gets one file; an entity's series is bounded by its months. Folders
+    are named by a copy of the ID (column ``folder``); the ID itself stays in
+    the file, as a string with its leading zeros.
     """
-    out = df.repartition(entity_col).sortWithinPartitions(entity_col, *order_by)
+    out = (df.repartition(entity_col).sortWithinPartitions(entity_col, *order_by)
+           .withColumn("folder", F.col(entity_col)))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(entity_col).format(fmt).save(path))
+     .partitionBy("folder").format(fmt).save(path))

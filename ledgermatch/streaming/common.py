@@ -15,25 +15,11 @@ from pyspark.sql.types import StructType
 
 def file_stream(spark: SparkSession, source, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of a folder.
-
-    ``source`` is a folder, or a (folder, file name pattern) pair to pick
-    only some of its files.
-    """
-    path, file_glob = source_spec(source)
+    """Stream the Parquet files of a folder, or of what a path pattern finds."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(path)
-
-
-def source_spec(source) -> tuple[str, str | None]:
-    """A source is a folder, or a (folder, file name pattern) pair."""
-    if isinstance(source, tuple):
-        return source
-    return source, None
+    return reader.parquet(source)
 
 
 def run_to_end(query) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from ledgermatch.functions import utc_midnight
 from ledgermatch.operators import positions as pos
 from ledgermatch.sources.schemas import CUSTODIAN_LOTS
 from ledgermatch.streaming.common import batch_folder, file_stream, run_to_end
@@ -17,7 +18,7 @@ TOTAL_KEYS = ("snapshot_date", "account_code", "security_id")
 def on_time_flag(lateness_hours: int = 72) -> F.Column:
     """A lot is on time when it arrives within the allowed lateness after
     the start (00:00 UTC) of its snapshot date."""
-    limit = (F.col("snapshot_date").cast("timestamp")
+    limit = (utc_midnight("snapshot_date")
              + F.make_interval(hours=F.lit(lateness_hours)))
     return F.col("loaded_at") <= limit
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgermatch.operators import reports as rep
 from ledgermatch.sources.schemas import API_RESPONSES
@@ -13,31 +12,21 @@ from ledgermatch.streaming.common import batch_folder, file_stream, run_to_end
 def stream_calc_responses(spark: SparkSession, source, landed: str,
                           rows: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> None:
-    """Keep each entity's flattened rows current as responses arrive.
+    """Flatten successful responses as they arrive, each once.
 
-    Each micro-batch lands its responses, then re-flattens only the
-    entities that got a successful calc in it, from their latest landed
-    success, and replaces those entities' rows (dynamic partition
-    overwrite by entity). Pending and failed answers change nothing.
+    Each micro-batch lands its responses and the flattened rows of its own
+    successful calcs, in folders of its number, which a replayed batch
+    overwrites. Rows carry their response_id, so a newer response, even one
+    without rows, replaces an older one when the rows are read.
     """
     responses = file_stream(spark, source, API_RESPONSES, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.write.mode("overwrite").parquet(batch_folder(landed, batch_id))
-        touched = rep.successful_calcs(batch).select("entity_id").distinct()
-        touched = touched.persist()
-        if touched.isEmpty():
-            batch.unpersist()
-            return
-        all_resp = spark.read.schema(API_RESPONSES).parquet(landed)
-        latest = rep.latest_successful_calcs(
-            all_resp.join(touched, "entity_id", "left_semi"))
-        flat = rep.flatten_latest(latest)
-        (flat.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("entity_id").parquet(rows))
-        touched.unpersist()
-        batch.unpersist()
+        folder = batch_folder(landed, batch_id)
+        batch.write.mode("overwrite").parquet(folder)
+        arrived = spark.read.schema(API_RESPONSES).parquet(folder)
+        flat = rep.flatten_latest(rep.successful_calcs(arrived))
+        flat.write.mode("overwrite").parquet(batch_folder(rows, batch_id))
 
     q = (responses.writeStream.foreachBatch(write)
          .option("checkpointLocation", checkpoint)
@@ -46,10 +35,8 @@ def stream_calc_responses(spark: SparkSession, source, landed: str,
 
 
 def current_rows(spark: SparkSession, landed: str, rows: str) -> DataFrame:
-    """Flattened rows of listed entities, as of everything landed so far."""
-    listing = rep.entity_listing(spark.read.schema(API_RESPONSES).parquet(landed))
-    flat = spark.read.parquet(rows)
-    return listing.join(flat, "entity_id").select(*rep.NAV_ROW_COLUMNS)
-
-
-__all__ = ["stream_calc_responses", "current_rows", "F"]
+    """Rows of each listed entity's latest success, as of everything landed."""
+    responses = spark.read.schema(API_RESPONSES).parquet(landed)
+    latest = rep.latest_successful_calcs(responses).select("response_id")
+    flat = spark.read.parquet(rows).join(latest, "response_id", "left_semi")
+    return rep.entity_listing(responses).join(flat, "entity_id").select(*rep.NAV_ROW_COLUMNS)

@@ -113,7 +113,7 @@ def test_write_per_entity(spark, data_dir, scratch):
     out = os.path.join(scratch, "per_entity")
     sinks.write_per_entity(nav, out)
     entities = {r[0] for r in nav.select("entity_id").distinct().collect()}
-    folders = {d.split("=", 1)[1] for d in os.listdir(out) if d.startswith("entity_id=")}
+    folders = {d.split("=", 1)[1] for d in os.listdir(out) if d.startswith("folder=")}
     assert folders == entities
     one = sorted(entities)[0]
     back = spark.read.parquet(os.path.join(out, f"entity_id={one}"))
