@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from ledgermatch.llm.subwords import SPLIT, by_pieces, pack, read_ranks
 from ledgermatch.llm.tasks import share
 
-# Pieces write byte b as the letter U+0100 + b, which no normalisation alters.
-LETTERS = {b: 0x100 + b for b in range(256)}
+# Pieces write visible ASCII as it is, and any other byte b as the letter
+# U+0100 + b, which no normalisation alters.
+LETTERS = {b: 0x100 + b for b in range(256) if not 0x21 <= b <= 0x7E}
+BLANK = chr(LETTERS[0x20])
 
 
 def to_letters(data: bytes) -> str:
@@ -26,7 +28,7 @@ def to_letters(data: bytes) -> str:
 
 
 def from_letters(piece: str) -> bytes:
-    return bytes(ord(letter) - 0x100 for letter in piece)
+    return bytes(ord(letter) & 0xFF for letter in piece)
 
 
 def build_model(ranks: dict[bytes, int]) -> bytes:
@@ -63,7 +65,9 @@ def _load(model: bytes):
     split = regex.compile(SPLIT).findall
 
     def encode(text: str) -> bytes:
-        return pack([i for word in split(text) for i in processor.encode(to_letters(word.encode()))])
+        plain = text.isascii() and text.isprintable()
+        return pack([i for word in split(text) for i in processor.encode(
+            word.replace(" ", BLANK) if plain else to_letters(word.encode()))])
 
     tokens = [from_letters(processor.id_to_piece(i)) for i in range(len(processor) - 1)]
     return by_pieces(encode), tokens

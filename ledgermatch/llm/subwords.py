@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-CACHE_PIECES = 500_000
+CACHE_PIECES = 800_000
 
 # The split pattern of the vocabularies.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -32,12 +32,17 @@ class _Pieces(dict):
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self.encode = encode
+        self.marks = {mark: encode(mark) for mark in ".,"}
 
     def __missing__(self, piece: str) -> bytes:
-        word = piece[1:] if piece[:1] == "\n" else piece
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise _Spaces
-        ids = self.encode(piece if piece[0] == "\n" else f" {piece}")
+        if piece[-1:] in self.marks and piece[-2:-1].isalpha():
+            # A mark after a letter is always split off.
+            ids = self[piece[:-1]] + self.marks[piece[-1]]
+        else:
+            word = piece[1:] if piece[:1] == "\n" else piece
+            if not word or word[0].isspace() or word[-1].isspace():
+                raise _Spaces
+            ids = self.encode(piece if piece[0] == "\n" else f" {piece}")
         if len(self) < CACHE_PIECES:
             self[piece] = ids
         return ids
