@@ -26,6 +26,7 @@ from ledgermatch.llm.tasks import map_columns, map_rows, written
 
 MAX_BITS = 4
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit, bits
+HUBS = 4_096
 GENERATOR = 0b110001110101  # x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1
 
 
@@ -113,8 +114,46 @@ def forest(values: np.ndarray, bits: int = MAX_BITS) -> list[tuple[int, int]]:
     return links
 
 
+class Hubs:
+    """A few fingerprints that all tasks know, and which of them are connected.
+
+    In a large group most fingerprints lie near a hub. Linked to that, they
+    need no links among each other, of which each of their keys would add some.
+    """
+
+    def __init__(self, values: np.ndarray):
+        self.values, self.links = values, forest(values)
+        part: dict[int, int] = {}
+        for a, b in self.links:  # a forest's links lead away from its roots
+            part[b] = part.setdefault(a, a)
+        self.parts = np.array([part.get(v, v) for v in values.tolist()], np.uint64)
+
+    def near(self, values: np.ndarray) -> np.ndarray:
+        """The position of a hub within four bits of each value, or -1."""
+        found = np.full(len(values), -1)
+        for at in range(0, len(values), 250):
+            close = np.bitwise_count(values[at:at + 250, None] ^ self.values) <= MAX_BITS
+            found[at:at + 250] = np.where(close.any(axis=1), close.argmax(axis=1), -1)
+        return found
+
+    def apart(self, pairs: np.ndarray) -> np.ndarray:
+        """False for pairs that hubs connect already."""
+        a, b = self.near(pairs[:, 0]), self.near(pairs[:, 1])
+        return (a < 0) | (b < 0) | (self.parts[a] != self.parts[b])
+
+
 def _links(fingerprints: DataFrame) -> DataFrame:
     """Links (a, b) between distinct fingerprints, enough to connect them."""
+    chosen = fingerprints.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(HUBS).collect()
+    hubs = Hubs(np.array([r["fingerprint"] for r in chosen], np.int64).view(np.uint64))
+
+    def to_hubs(batches: Iterator[list]) -> Iterator[list]:
+        for (column,) in batches:
+            values = column.to_numpy().view(np.uint64)
+            near = hubs.near(values) if len(values) else np.zeros(0, int)
+            values, ends = values[near >= 0], hubs.values[near[near >= 0]]
+            yield [x[values != ends].view(np.int64) for x in (ends, values)]
+
     def spread(batches: Iterator[list]) -> Iterator[list]:
         for (column,) in batches:
             values = column.to_numpy().view(np.uint64)
@@ -133,7 +172,8 @@ def _links(fingerprints: DataFrame) -> DataFrame:
             new -= known
             if len(known) < 1_000_000:  # what a task has sent before is left out, as far as it remembers
                 known.update(new)
-            pairs = np.array(sorted(new), np.uint64).reshape(-1, 2).view(np.int64)
+            pairs = np.array(sorted(new), np.uint64).reshape(-1, 2)
+            pairs = pairs[hubs.apart(pairs)].view(np.int64)
             return [pairs[:, 0], pairs[:, 1]]
 
         for k, v in batches:
@@ -148,7 +188,10 @@ def _links(fingerprints: DataFrame) -> DataFrame:
 
     spread_out = map_columns(fingerprints, spread, "key long, fingerprint long")
     sorted_ = spread_out.repartition("key").sortWithinPartitions("key", "fingerprint")
-    return map_columns(sorted_, meet, "a long, b long").distinct()
+    between_hubs = fingerprints.sparkSession.createDataFrame(
+        np.array(hubs.links, np.uint64).reshape(-1, 2).view(np.int64).tolist(), "a long, b long")
+    return (map_columns(sorted_, meet, "a long, b long")
+            .unionByName(map_columns(fingerprints, to_hubs, "a long, b long")).unionByName(between_hubs).distinct())
 
 
 def connected(links: DataFrame) -> DataFrame:

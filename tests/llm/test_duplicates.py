@@ -164,3 +164,22 @@ def test_sketches_tell_containment(docs, odd_docs):
         "a.doc_id", "b.doc_id", sketches.likeness(F.col("a.f"), F.col("b.f"))).collect()}
     assert like[1, 2] > 0.95 and like[2, 4] == 1 and like[1, 3] < 0.05 and like[1, 5] == 0
     assert odd_docs.select(sketches.fingerprint(F.col("text")).alias("f")).filter("f is null").count() == 0
+
+
+def test_a_large_group_of_fingerprints_needs_few_links(spark):
+    rng = np.random.default_rng(5)
+    group = {0}
+    while len(group) < 600:  # each within two bits of zero, so all are connected
+        group.add(int(np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 63, 2).astype(np.uint64))))
+    rows = spark.createDataFrame([(v,) for v in group], "fingerprint long").repartition(4)
+    links = near_duplicates._links(rows)
+    assert len(group) - 1 <= links.count() < 2 * len(group)
+    roots = near_duplicates.connected(links).collect()
+    assert {r["node"] for r in roots} == group and {r["root"] for r in roots} == {0}
+
+
+def test_pairs_that_hubs_do_not_connect_stay():
+    near, far = 0b1, 0xFFFF << 20
+    hubs = near_duplicates.Hubs(np.array([0, near, far], np.uint64))
+    pairs = np.array([[0b11, 0b101], [0b11, far | 1], [0b11, 0xFF << 50]], np.uint64)
+    assert hubs.apart(pairs).tolist() == [False, True, True]
