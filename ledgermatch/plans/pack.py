@@ -1,10 +1,10 @@
-"""One day's reconciliation reports, written as named CSV files."""
+"""Reports of one day, written as named CSV files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermatch.plans import audit, breaks, recon, summary
+from ledgermatch.plans import audit, breaks, nav, recon, summary, transfers
 from ledgermatch.plans.common import resolve_today
 from ledgermatch.session import shared_dir
 from ledgermatch.sources.sinks import write_report
@@ -41,10 +41,34 @@ def daily_report_pack(spark: SparkSession, root: str, date=None, since=None,
         "recon_summary_by_household": (summary.recon_summary_by_household(spark, root, date), ()),
         "mapped_transaction_audit": (audit.mapped_transaction_audit(spark, root), ()),
     }
+    return write_reports(spark, reports, date, out, skip_empty=("mapped_transaction_audit",))
+
+
+def comparison_report_pack(spark: SparkSession, root: str, date=None,
+                           out: str | None = None) -> DataFrame:
+    """Write the NAV comparisons between environments and the transfer values.
+
+    Files are laid out and listed as those of :func:`daily_report_pack`.
+    """
+    date = resolve_today(Lake(spark, root).custodian_lots, date)
+    series = ("period_end", "entity_id")
+    reports = {
+        "environment_recon": (nav.environment_recon(spark, root), series),
+        "nav_regression": (nav.nav_regression(spark, root), series),
+        "nav_regression_unreconciled": (nav.nav_regression_unreconciled(spark, root), series),
+        "transfer_values_usd": (transfers.transfer_values_usd(spark, root), ("trade_date", "transaction_id")),
+        "transfer_values_cad": (transfers.transfer_values_cad(spark, root), ("trade_date", "transaction_id")),
+    }
+    return write_reports(spark, reports, date, (out or shared_dir(spark, "reports")).rstrip("/"))
+
+
+def write_reports(spark: SparkSession, reports: dict, date, out: str, skip_empty=()) -> DataFrame:
+    """Write each report, given with its order, to ``<out>/<report>/<date>``
+    and count its rows there; those in ``skip_empty`` only if they have any."""
     written = []
     for name, (report, order) in reports.items():
         path = f"{out}/{name}/{date}"
-        if write_report(report, path, order, skip_empty=name == "mapped_transaction_audit"):
+        if write_report(report, path, order, skip_empty=name in skip_empty):
             rows = spark.read.schema(report.schema).csv(path, header=True, multiLine=True, escape='"')
             written.append((name, date, rows.count()))
     return spark.createDataFrame(written, "report string, report_date date, row_count bigint")

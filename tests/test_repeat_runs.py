@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from helpers import spark_rows
 from ledgermatch.operators import reports as rep
 from ledgermatch.operators.quality import late_arrivals
-from ledgermatch.plans import breaks, pack, reports, streams, summary
+from ledgermatch.plans import breaks, nav, pack, reports, streams, summary, transfers
 from ledgermatch.sources.schemas import API_RESPONSES, CUSTODIAN_LOTS, FEEDS
 from ledgermatch.sources.sinks import write_per_entity
 from ledgermatch.sources.tables import read_feed
@@ -117,3 +117,17 @@ def test_report_pack(spark, data_dir, scratch):
     got = spark.read.csv(os.path.join(folder, date), header=True)
     keys = [(r["account_id"], r["security_id"]) for r in got.collect()]
     assert keys == sorted(keys, key=lambda k: [(x is None, x or "") for x in k])
+
+
+def test_comparison_report_pack(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    listed = {r["report"]: r["row_count"] for r in pack.comparison_report_pack(spark, root, out=scratch).collect()}
+    assert len(listed) == 5
+    assert listed["nav_regression"] == nav.nav_regression(spark, root).count()
+    folder = os.path.join(scratch, "transfer_values_cad")
+    (date,) = os.listdir(folder)
+    got = spark.read.csv(os.path.join(folder, date), header=True)
+    want = transfers.transfer_values_cad(spark, root)
+    assert got.columns == want.columns and listed["transfer_values_cad"] == got.count() == want.count()
+    dates = [r["trade_date"] for r in got.collect()]
+    assert dates == sorted(dates, key=lambda d: (d is None, d or ""))
