@@ -131,3 +131,30 @@ def test_comparison_report_pack(spark, data_dir, scratch):
     assert got.columns == want.columns and listed["transfer_values_cad"] == got.count() == want.count()
     dates = [r["trade_date"] for r in got.collect()]
     assert dates == sorted(dates, key=lambda d: (d is None, d or ""))
+
+
+def test_listing_and_request_status_by_hand(spark, scratch):
+    # Made-up responses: two listing pages that share an entity, a page that
+    # failed, and calculations with retries, a tie in time and no success.
+    def page(rid, status, *entities):
+        body = {"results": [{"firm_provided_key": k, "entity_id": e} for k, e in entities]}
+        return rid, "entities", "account", None, None, 0, status, "2026-02-01 08:00:00", "{}", json.dumps(body)
+
+    def calc(rid, entity, status, minute):
+        return (rid, "calc", "account", entity, f"0{entity}", None, status,
+                f"2026-02-01 09:{minute:02d}:00", "{}", json.dumps({"items": []}))
+
+    _responses(spark, [
+        page(1, 200, ("01", "1"), ("02", "2")), page(2, 200, ("02", "2"), ("03", "3")), page(3, 500, ("04", "4")),
+        calc(10, "1", 202, 0), calc(11, "1", 500, 1), calc(12, "1", 200, 2),
+        calc(20, "2", 202, 5), calc(21, "2", 500, 5),
+    ]).write.parquet(os.path.join(scratch, "api_responses.parquet"))
+    listed = [tuple(r) for r in reports.entity_listing(spark, scratch).collect()]
+    assert sorted(listed) == [("account", "01", "1"), ("account", "02", "2"), ("account", "03", "3")]
+    pending = [tuple(r) for r in reports.pending_entities(spark, scratch).collect()]
+    assert sorted(pending) == [("account", "02", "2"), ("account", "03", "3")]
+    status = {r["entity_id"]: r for r in reports.calc_request_status(spark, scratch).collect()}
+    counts = {e: (r["attempts"], r["pending"], r["failed"], r["succeeded"], r["last_status"])
+              for e, r in status.items()}
+    assert counts == {"1": (3, 1, 1, 1, 200), "2": (2, 1, 1, 0, 500)}
+    assert (status["1"]["last_at"] - status["1"]["first_at"]).seconds == 120
