@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from ledgermatch.functions import round_half_even
+from ledgermatch.functions import negate, round_half_even
 from ledgermatch.sources.schemas import NAV_METRICS
 
 SERIES_KEYS = ("entity_id", "period_end")
@@ -159,3 +160,66 @@ def entity_export_summary(series: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"),
         F.min("period_end").alias("first_month"),
         F.max("period_end").alias("last_month"))
+
+
+def linked_returns(nav: DataFrame, base: str, target: str) -> DataFrame:
+    """Returns linked over each calendar year and since inception, per side.
+
+    Identical rows count once, a null return is 0 and missing months are
+    skipped. A side without rows in a year has no returns for it. One hash
+    partitioning by entity serves all steps: a series is bounded by its months.
+    """
+    sides = {"base": base, "target": target}
+    rows = (nav.filter(F.col("environment").isin(base, target))
+            .repartition("level", "entity_id").distinct()
+            .withColumn("year", F.year("period_end")))
+    growth = F.lit(1.0) + F.coalesce(F.col("total_return"), F.lit(0.0))
+    years = rows.groupBy("level", "entity_id", "year").agg(*[
+        column for side, environment in sides.items()
+        for here in [F.col("environment") == environment]
+        for column in (F.size(F.collect_set(F.when(here, F.col("period_end")))).cast("long").alias(f"months_{side}"),
+                       F.product(F.when(here, growth).otherwise(1.0)).alias(f"_{side}"))])
+    so_far = (Window.partitionBy("level", "entity_id").orderBy("year")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    linked = years.withColumns({f"_{side}_all": F.product(f"_{side}").over(so_far) for side in sides})
+
+    def rounded(span: str) -> list[F.Column]:
+        suffix = "" if span == "year" else "_all"
+        b, t = (F.when(F.col(f"months_{side}") > 0, F.col(f"_{side}{suffix}") - 1) for side in sides)
+        return [round_half_even(c, 6).alias(f"{span}_{name}")
+                for name, c in (("base", b), ("target", t), ("diff", t - b))]
+
+    return linked.select("level", "entity_id", "year", "months_base", "months_target",
+                         *rounded("year"), *rounded("inception"))
+
+
+def expected_fees(series: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Each month's charged fee against the fee of the account's schedule.
+
+    A later schedule replaces the earlier one. Each tier's rate applies to the
+    part of the market value between its lower bound and the next one; of tiers
+    with equal bounds the one with the highest ID counts. An account's
+    schedules are gathered into one row, so each month meets them in one join.
+    """
+    tiers = (schedules.dropna(subset=["account_code", "valid_from", "lower_bound", "annual_rate"])
+             .groupBy("account_code", "valid_from", "lower_bound")
+             .agg(F.max_by("annual_rate", "tier_id").alias("rate")))
+    per_account = (tiers.groupBy("account_code", "valid_from")
+                   .agg(F.sort_array(F.collect_list(F.struct("lower_bound", "rate"))).alias("tiers"))
+                   .groupBy("account_code")
+                   .agg(F.collect_list(F.struct("valid_from", "tiers")).alias("_schedules")))
+    value, tier = F.col("market_value_eop"), F.col("_schedule.tiers")
+
+    def part(t: F.Column, i: F.Column) -> F.Column:
+        upper = F.least(value, F.get(tier, i + 1)["lower_bound"])
+        return F.greatest(upper - t["lower_bound"], F.lit(0.0)) * t["rate"]
+
+    fee = F.aggregate(F.transform(tier, part), F.lit(0.0), lambda total, x: total + x) / 12
+    return (series.join(per_account, series.entity_id == per_account.account_code, "left")
+            .withColumn("_schedule", F.array_max(F.filter(
+                "_schedules", lambda s: s["valid_from"] <= F.col("period_end"))))
+            .withColumn("expected_fee", F.when(value.isNotNull(), fee))
+            .withColumn("charged_fee", negate("fees"))
+            .select("entity_id", "period_end", "market_value_eop",
+                    F.col("_schedule.valid_from").alias("schedule_from"), "expected_fee",
+                    "charged_fee", (F.col("charged_fee") - F.col("expected_fee")).alias("difference")))

@@ -295,6 +295,33 @@ def breaks_only(recon: DataFrame) -> DataFrame:
             .withColumn("reconciled", F.lit(False)))
 
 
+# The tolerance groups of the asset categories, and what desks allow in each.
+TOLERANCE_GROUPS = {"Cashlike": "cash", "Marketable": "marketable",
+                    "Non Marketable": "private", "True PE": "private"}
+GROUP_TOLERANCES = {"cash": Tolerances(0.01, 0.01, 0.01),
+                    "marketable": Tolerances(0.10, 0.01, 10.0),
+                    "private": Tolerances(0.10, 0.01, 50.0)}
+
+
+def flag_by_group(recon: DataFrame, tolerances: dict[str, Tolerances] = GROUP_TOLERANCES
+                  ) -> DataFrame:
+    """Judge a reconciliation's differences again by each group's tolerances.
+
+    A difference that was not compared (null) stays reconciled.
+    """
+    def by_group(value) -> F.Column:
+        return F.coalesce(*[F.when(F.col("tolerance_group") == g, F.lit(value(t)))
+                            for g, t in tolerances.items()])
+
+    group = F.coalesce(*[F.when(F.col("category") == c, F.lit(g))
+                         for c, g in TOLERANCE_GROUPS.items()])
+    df = recon.withColumn("tolerance_group", group).withColumns({
+        f"{m}_tolerance": by_group(lambda t, m=m: float(t.of(m))) for m in ("units", "price", "mv")})
+    df = df.withColumns({f"{m}_reconciled": F.coalesce(
+        F.col(f"{m}_diff") < F.col(f"{m}_tolerance"), F.lit(True)) for m in MEASURES})
+    return df.withColumn("reconciled", F.col("units_reconciled") & F.col("mv_reconciled"))
+
+
 def security_classification(securities: DataFrame) -> DataFrame:
     """Distinct master rows with their reconciliation asset category."""
     return (securities.select("security_id", "security_name", "symbol",

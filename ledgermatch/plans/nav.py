@@ -97,3 +97,18 @@ def nav_series_entity_export(spark: SparkSession, root: str,
     :func:`ledgermatch.sources.sinks.write_per_entity`.
     """
     return cmp.entity_export_summary(entity_series(spark, root, environment, level))
+
+
+def linked_return_compare(spark: SparkSession, root: str, base: str = "production",
+                          target: str = "candidate") -> DataFrame:
+    """Yearly and since-inception returns that two environments would show."""
+    return cmp.linked_returns(Lake(spark, root).nav_series, base, target)
+
+
+def fee_schedule_check(spark: SparkSession, root: str, environment: str = "production"
+                       ) -> DataFrame:
+    """The fee each account was charged per month against its fee schedule."""
+    lake = Lake(spark, root)
+    nav = lake.nav_series
+    series = nav.filter((nav.environment == environment) & (nav.level == "account")).distinct()
+    return cmp.expected_fees(series, lake.fee_schedules)

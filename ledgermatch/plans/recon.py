@@ -35,6 +35,15 @@ def daily_recon_breaks(spark: SparkSession, root: str, date=None,
                                                 tolerances))
 
 
+def recon_tolerance_by_category(spark: SparkSession, root: str, date=None,
+                                cash_alias: str = pos.CUSTODIAN_CASH_ID,
+                                tolerances: dict[str, pos.Tolerances] = pos.GROUP_TOLERANCES
+                                ) -> DataFrame:
+    """The daily reconciliation with tolerances for cash, marketable and
+    private assets of their own."""
+    return pos.flag_by_group(daily_position_recon(spark, root, date, cash_alias), tolerances)
+
+
 def multi_day_position_recon(spark: SparkSession, root: str,
                              cash_alias: str = pos.CUSTODIAN_CASH_ID,
                              tolerances: pos.Tolerances = pos.DEFAULT_TOLERANCES,

@@ -72,6 +72,14 @@ BOOK_TRANSFERS = _schema(
     ("trade_fx_rate", F), ("market_value_in_transaction_currency", F),
     ("description", S))
 
+CUSTODIAN_CASH = _schema(
+    ("entry_id", L), ("account_code", S), ("value_date", D), ("entry_code", S),
+    ("currency", S), ("amount", F))
+
+FEE_SCHEDULES = _schema(
+    ("tier_id", L), ("account_code", S), ("schedule_name", S), ("valid_from", D),
+    ("lower_bound", F), ("annual_rate", F))
+
 FEEDS = {
     "book_positions": BOOK_POSITIONS,
     "custodian_lots": CUSTODIAN_LOTS,
@@ -85,6 +93,8 @@ FEEDS = {
     "market_prices": MARKET_PRICES,
     "fx_rates": FX_RATES,
     "book_transfers": BOOK_TRANSFERS,
+    "custodian_cash": CUSTODIAN_CASH,
+    "fee_schedules": FEE_SCHEDULES,
 }
 
 # Columns of the position reconciliation report, in report order.
