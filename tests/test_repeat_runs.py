@@ -158,3 +158,20 @@ def test_listing_and_request_status_by_hand(spark, scratch):
               for e, r in status.items()}
     assert counts == {"1": (3, 1, 1, 1, 200), "2": (2, 1, 1, 0, 500)}
     assert (status["1"]["last_at"] - status["1"]["first_at"]).seconds == 120
+
+
+def test_restated_figures_of_a_second_report(spark):
+    def report(*months):
+        cells = [[("name", "m"), ("date", day * 86_400_000), ("gain", gain), ("total-return-custom-period", r)]
+                 for day, gain, r in months]
+        return {"categories": [{"id": c} for c in ("name", "date", "gain", "total-return-custom-period")],
+                "items": [{"data": [{"category_id": c, "value": str(v)} for c, v in row]} for row in cells]}
+
+    rows = rep.restated_rows(_responses(spark, [
+        _calc(1, "E1", report((1, 99, 0.5)), 0),  # older than the last two
+        _calc(2, "E1", report((1, 5, 0.01), (2, 7, 0.02), (2, 8, 0.02)), 1),
+        _calc(3, "E1", report((1, 5.004, 0.0102), (2, 8, 0.02), (3, 4, 0)), 1),  # a tie: the larger ID is newer
+        _calc(4, "E2", report((1, 5, 0)), 0),
+    ])).collect()
+    assert {(r["entity_id"], r["report_date"].day, r["metric"], r["old_value"], r["new_value"]) for r in rows} == {
+        ("E1", 2, "total_return", 0.01, 0.0102), ("E1", 4, "gain", 0.0, 4.0)}
