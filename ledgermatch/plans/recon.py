@@ -12,6 +12,8 @@ from pyspark.sql.window import Window
 
 from ledgermatch.operators import positions as pos
 from ledgermatch.plans.common import resolve_today
+from ledgermatch.session import shared_dir
+from ledgermatch.sources.sinks import keep_partitioned
 from ledgermatch.sources.tables import Lake
 
 
@@ -44,16 +46,29 @@ def recon_tolerance_by_category(spark: SparkSession, root: str, date=None,
     return pos.flag_by_group(daily_position_recon(spark, root, date, cash_alias), tolerances)
 
 
-def multi_day_position_recon(spark: SparkSession, root: str,
-                             cash_alias: str = pos.CUSTODIAN_CASH_ID,
-                             tolerances: pos.Tolerances = pos.DEFAULT_TOLERANCES,
-                             dates=None) -> DataFrame:
+def recon_of_all_days(spark: SparkSession, root: str,
+                      cash_alias: str = pos.CUSTODIAN_CASH_ID,
+                      tolerances: pos.Tolerances = pos.DEFAULT_TOLERANCES,
+                      dates=None) -> DataFrame:
     """The daily reconciliation of every custodian snapshot date."""
     lake = Lake(spark, root)
     return pos.multi_day_recon(lake.book_positions, lake.custodian_lots,
                                lake.securities, cash_alias, tolerances, dates)
 
 
+def multi_day_position_recon(spark: SparkSession, root: str,
+                             cash_alias: str = pos.CUSTODIAN_CASH_ID,
+                             tolerances: pos.Tolerances = pos.DEFAULT_TOLERANCES,
+                             dates=None, out: str | None = None) -> DataFrame:
+    """The daily reconciliation of every date, as a table partitioned by date.
+
+    With ``dates``, only those are reconciled and replaced in ``out``; the whole
+    table is returned. ``out`` defaults to a fresh shared folder.
+    """
+    rows = recon_of_all_days(spark, root, cash_alias, tolerances, dates)
+    return keep_partitioned(rows, out or shared_dir(spark, "recon-history"))
+
+
 def live_book_positions(spark: SparkSession, root: str) -> DataFrame:
     """The book's live positions of every date, cleaned for reconciliation."""
     return pos.clean_book(Lake(spark, root).book_positions)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgermatch.operators import positions as pos
 from ledgermatch.operators import summary as summ
 from ledgermatch.plans.recon import (
-    daily_position_recon, daily_recon_breaks, multi_day_position_recon,
+    daily_position_recon, daily_recon_breaks, recon_of_all_days,
 )
 from ledgermatch.sources.tables import Lake
 
@@ -120,7 +120,7 @@ def break_mv_diff_quantiles(spark: SparkSession, root: str, date=None,
 
 
 def _history_breaks(spark, root) -> DataFrame:
-    return pos.breaks_only(multi_day_position_recon(spark, root))
+    return pos.breaks_only(recon_of_all_days(spark, root))
 
 
 def approx_distinct_break_securities(spark: SparkSession, root: str,

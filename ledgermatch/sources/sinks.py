@@ -36,6 +36,13 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "snapshot_d
      .partitionBy(partition_col).format(fmt).save(path))
 
 
+def keep_partitioned(df: DataFrame, path: str, partition_col: str = "snapshot_date") -> DataFrame:
+    """As :func:`write_partitioned`; returns the whole table at ``path``, with
+    ``df``'s columns, so nothing is computed twice."""
+    write_partitioned(df, path, partition_col)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def write_per_entity(df: DataFrame, path: str, entity_col: str = "entity_id",
                      order_by=("period_end",), fmt: str = "parquet") -> None:
     """One output folder per entity, each holding that entity's rows sorted.

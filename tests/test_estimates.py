@@ -11,7 +11,7 @@ from ledgermatch.plans import recon, summary
 
 
 def _history_breaks(spark, root):
-    return pos.breaks_only(recon.multi_day_position_recon(spark, root))
+    return pos.breaks_only(recon.recon_of_all_days(spark, root))
 
 
 def test_mv_diff_quantiles_are_actual_values_within_rank_error(spark, data_dir):

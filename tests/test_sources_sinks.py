@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import spark_rows
+from ledgermatch.plans import audit, recon
 from ledgermatch.sources import files, ingest, sinks
 from ledgermatch.sources.schemas import CUSTODIAN_LOTS, SECURITIES
 from ledgermatch.sources.tables import read_feed
@@ -118,3 +119,23 @@ def test_write_per_entity(spark, data_dir, scratch):
     one = sorted(entities)[0]
     back = spark.read.parquet(os.path.join(out, f"entity_id={one}"))
     assert back.count() == nav.filter(F.col("entity_id") == one).count()
+
+
+def test_recon_history_replaces_only_given_dates(spark, data_dir, scratch):
+    root, out = os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "history")
+    first, second = [r[0] for r in read_feed(spark, root, "custodian_lots").select("snapshot_date")
+                     .distinct().orderBy("snapshot_date").limit(2).collect()]
+    before = recon.multi_day_position_recon(spark, root, dates=[first, second], out=out)
+    held = before.filter(before.snapshot_date == first).inputFiles()
+    after = recon.multi_day_position_recon(spark, root, dates=[second], out=out)
+    assert {r[0] for r in after.select("snapshot_date").distinct().collect()} == {first, second}
+    assert set(after.inputFiles()) >= {f for f in held if str(first) in f}
+
+
+def test_lots_are_quarantined_or_passed_on(spark, data_dir, scratch):
+    root, out = os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "checked")
+    failing = audit.custodian_lots_validation(spark, root, out)
+    passed = spark.read.parquet(out).filter("passed = 'true'")
+    assert failing.count() and passed.count() and passed.filter("size(rules) > 0 or copies > 1").isEmpty()
+    copies = spark.read.parquet(out).groupBy().sum("copies").first()[0]
+    assert copies == read_feed(spark, root, "custodian_lots").count()
