@@ -22,7 +22,8 @@ BLOCK = 1 << 22
 
 
 def sketch(text: str | None, scale: int = SCALE) -> np.ndarray:
-    """Hashes below 1/scale of their range among those of all 16-byte shingles of the text."""
+    """The hashes of the text's 16-byte shingles that lie below 1/scale of their
+    range, and the 16 smallest in any case."""
     data = np.frombuffer((text or "").encode(), np.uint8)
     if not len(data):
         return np.zeros(0, np.uint64)
@@ -30,7 +31,8 @@ def sketch(text: str | None, scale: int = SCALE) -> np.ndarray:
     kept = []
     for start in range(0, len(data) - width + 1, BLOCK):
         hashes = rolling(data[start:start + BLOCK + width - 1].astype(np.uint64) + np.uint64(1), width)
-        kept.append(np.unique(hashes) if len(data) < scale * LEAST else hashes[hashes < limit])
+        below = np.unique(hashes[hashes < limit])
+        kept.append(below if len(below) >= LEAST else np.unique(hashes)[:LEAST])
     found = np.unique(np.concatenate(kept))
     return found[:max(LEAST, np.searchsorted(found, limit))]
 
@@ -38,9 +40,9 @@ def sketch(text: str | None, scale: int = SCALE) -> np.ndarray:
 def fingerprint(text: Column, scale: int = SCALE) -> Column:
     """The sketch of a text as hexadecimal hashes in order, joined by spaces.
 
-    A null or empty text has the empty fingerprint. Texts shorter than 512
-    bytes, which may have hardly a hash below the threshold, keep their 16
-    smallest hashes at least.
+    Only a null or empty text has the empty fingerprint. Short texts, and long
+    ones that repeat themselves, may have hardly a hash below the threshold, so
+    every text keeps its 16 smallest hashes at least, or all if it has fewer.
     """
     find_package(SparkSession.active())
 

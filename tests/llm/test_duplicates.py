@@ -166,6 +166,13 @@ def test_sketches_tell_containment(docs, odd_docs):
     assert odd_docs.select(sketches.fingerprint(F.col("text")).alias("f")).filter("f is null").count() == 0
 
 
+def test_repetitive_texts_have_sketches():
+    rng = random.Random(6)
+    for distinct in range(1, 40):
+        line = "".join(chr(rng.randrange(97, 123)) for _ in range(distinct))
+        assert len(sketches.sketch(line * (2_000 // distinct))) == min(distinct, sketches.LEAST)
+
+
 def test_a_large_group_of_fingerprints_needs_few_links(spark):
     rng = np.random.default_rng(5)
     group = {0}
