@@ -1,8 +1,9 @@
 """Fingerprints that keep every shingle hash below a fixed threshold.
 
-A sketch holds the same share of any text's shingles, so its size follows the
-text, sketches of parts merge by union, and a short text's containment in a
-much longer one can be told.
+A sketch holds the same share of any text's shingles, and a few more of a text
+with hardly any below the threshold. Its size follows the text, and a short
+text's containment in a much longer one can be told from the hashes that both
+sketches would hold.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from ledgermatch.llm.tasks import find_package
 from ledgermatch.llm.words import rolling
 
 SHINGLE_BYTES = 16
-SCALE = 32
+SCALE = 8
 LEAST = 16
+DIGITS = 12  # 48 bits are plenty to tell the shingles of two texts apart
 BLOCK = 1 << 22
 
 
@@ -37,6 +39,11 @@ def sketch(text: str | None, scale: int = SCALE) -> np.ndarray:
     return found[:max(LEAST, np.searchsorted(found, limit))]
 
 
+def written_out(hashes: np.ndarray) -> str:
+    """A sketch as text: its hashes in order, in hexadecimal, joined by spaces."""
+    return hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :DIGITS // 2].tobytes().hex(" ", DIGITS // 2)
+
+
 def fingerprint(text: Column, scale: int = SCALE) -> Column:
     """The sketch of a text as hexadecimal hashes in order, joined by spaces.
 
@@ -48,18 +55,37 @@ def fingerprint(text: Column, scale: int = SCALE) -> Column:
 
     @F.pandas_udf("string")
     def sketches(texts: pd.Series) -> pd.Series:
-        # 48 bits are plenty to tell the shingles of two texts apart.
-        return pd.Series([" ".join(f"{h:012x}" for h in (sketch(t, scale) >> np.uint64(16)).tolist())
-                          for t in texts], dtype=object)
+        return pd.Series([written_out(sketch(t, scale)) for t in texts], dtype=object)
 
     return sketches(text)
 
 
-def likeness(one: Column, other: Column) -> Column:
+def likeness(one: Column, other: Column, scale: int = SCALE) -> Column:
     """How much of the smaller fingerprint the larger one contains, 0 to 1.
 
-    Two empty fingerprints are alike; an empty one is unlike any other.
+    Only hashes in the range that both fingerprints hold in full are counted.
+    Where one has none there, as may happen to a text of a few dozen bytes
+    beside a long one, likeness can't be told and is null. Two empty
+    fingerprints are alike; an empty one is unlike any other. `scale` is that
+    of the fingerprints.
     """
-    a, b = F.split(one, " "), F.split(other, " ")
-    shared = F.size(F.array_intersect(a, b)) / F.least(F.size(a), F.size(b))
-    return F.when(one == other, 1.0).when((one == "") | (other == ""), 0.0).otherwise(shared)
+    threshold = F.lit(f"{(1 << 4 * DIGITS) // scale:0{DIGITS}x}")
+
+    def last(hashes: Column) -> Column:
+        return F.substring(hashes, -DIGITS, DIGITS)
+
+    def size(hashes: Column) -> Column:
+        return (F.octet_length(hashes) + 1) / (DIGITS + 1)
+
+    def end(hashes: Column) -> Column:
+        """What follows, as text, all hashes of the range held in full."""
+        return F.when(size(hashes) < LEAST, "g").otherwise(F.greatest(F.concat(last(hashes), F.lit("g")), threshold))
+
+    def counted(hashes: Column, before: Column) -> Column:
+        # Only sketches that go beyond the threshold are ever split here, and those are small.
+        ordered = F.sort_array(F.array_append(F.split(hashes, " "), before))
+        return F.when(last(hashes) < before, size(hashes)).otherwise(F.array_position(ordered, before) - 1)
+
+    shared = F.size(F.array_intersect(F.split(one, " "), F.split(other, " ")))
+    least = F.least(counted(one, end(other)), counted(other, end(one)))
+    return F.when(one == other, 1.0).when((one == "") | (other == ""), 0.0).otherwise(F.try_divide(shared, least))

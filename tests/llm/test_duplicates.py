@@ -166,6 +166,25 @@ def test_sketches_tell_containment(docs, odd_docs):
     assert odd_docs.select(sketches.fingerprint(F.col("text")).alias("f")).filter("f is null").count() == 0
 
 
+def test_short_texts_are_found_in_long_ones(spark):
+    rng = random.Random(7)
+    long = " ".join(f"u{rng.randrange(10**6)}" for _ in range(5_000))
+    other = " ".join(f"t{rng.randrange(10**6)}" for _ in range(100))
+
+    def likeness(pairs):
+        prints = [sketches.fingerprint(F.col(c)) for c in ("one", "other")]
+        table = spark.createDataFrame(pairs, "one string, other string")
+        return [r[0] for r in table.select(sketches.likeness(*prints)).collect()]
+
+    parts = [long[at:at + n] for n in (100, 200, 300, 511, 512, 700) for at in range(0, 30_000, 3_000)]
+    assert set(likeness([(p, long) for p in parts] + [(long, p) for p in parts])) == {1.0}
+    assert set(likeness([(other[at:at + 100], long) for at in range(0, 700, 100)])) == {0.0}
+    half, whole = likeness([(long[:200], long[100:300]), (long[:25], long[:20])])
+    assert 0.1 < half < 0.9 and whole == 1
+    # Of twenty bytes, a long text may hold no hash: then nothing is known.
+    assert set(likeness([(long[at:at + 20], long) for at in range(0, 30_000, 300)])) == {1.0, None}
+
+
 def test_repetitive_texts_have_sketches():
     rng = random.Random(6)
     for distinct in range(1, 40):
