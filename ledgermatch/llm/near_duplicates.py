@@ -131,20 +131,25 @@ class Hubs:
     def near(self, values: np.ndarray) -> np.ndarray:
         """The position of a hub within four bits of each value, or -1."""
         found = np.full(len(values), -1)
-        for at in range(0, len(values), 250):
+        for at in range(0, len(values) if len(self.values) else 0, 250):
             close = np.bitwise_count(values[at:at + 250, None] ^ self.values) <= MAX_BITS
             found[at:at + 250] = np.where(close.any(axis=1), close.argmax(axis=1), -1)
         return found
 
     def apart(self, pairs: np.ndarray) -> np.ndarray:
         """False for pairs that hubs connect already."""
+        if not len(self.values):
+            return np.ones(len(pairs), bool)
         a, b = self.near(pairs[:, 0]), self.near(pairs[:, 1])
         return (a < 0) | (b < 0) | (self.parts[a] != self.parts[b])
 
 
 def _links(fingerprints: DataFrame) -> DataFrame:
     """Links (a, b) between distinct fingerprints, enough to connect them."""
-    chosen = fingerprints.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(HUBS).collect()
+    order = F.xxhash64("fingerprint")
+    # An eighth at most, so that keys find most links however few fingerprints there are.
+    chosen = (fingerprints.filter(order < -(1 << 63) + (1 << 61)).orderBy(order, "fingerprint")
+              .limit(HUBS).collect())
     hubs = Hubs(np.array([r["fingerprint"] for r in chosen], np.int64).view(np.uint64))
 
     def to_hubs(batches: Iterator[list]) -> Iterator[list]:

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -76,7 +77,9 @@ def test_forest_connects_all():
     assert len(forest(chain)) == 2 and forest(chain[:1]) == []
 
 
-def test_near_duplicates(docs, odd_docs):
+@pytest.mark.parametrize("hubs", [0, 3, near_duplicates.HUBS])
+def test_near_duplicates(docs, odd_docs, monkeypatch, hubs):
+    monkeypatch.setattr(near_duplicates, "HUBS", hubs)
     random.seed(3)
     words = [f"w{i}" for i in range(300)]
     rows = []
@@ -204,6 +207,19 @@ def test_a_large_group_of_fingerprints_needs_few_links(spark):
     assert {r["node"] for r in roots} == group and {r["root"] for r in roots} == {0}
 
 
+def test_few_fingerprints_are_hubs(spark, monkeypatch):
+    chosen = []
+
+    class Counted(near_duplicates.Hubs):
+        def __init__(self, values):
+            chosen.append(len(values))
+            super().__init__(values)
+
+    monkeypatch.setattr(near_duplicates, "Hubs", Counted)
+    near_duplicates._links(spark.range(1000).selectExpr("id * 1000003 as fingerprint"))
+    assert 0 < chosen[0] < 250
+
+
 def test_pairs_that_hubs_do_not_connect_stay():
     near, far = 0b1, 0xFFFF << 20
     hubs = near_duplicates.Hubs(np.array([0, near, far], np.uint64))
