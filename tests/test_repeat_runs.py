@@ -2,6 +2,7 @@
 
 import json
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -175,3 +176,17 @@ def test_restated_figures_of_a_second_report(spark):
     ])).collect()
     assert {(r["entity_id"], r["report_date"].day, r["metric"], r["old_value"], r["new_value"]) for r in rows} == {
         ("E1", 2, "total_return", 0.01, 0.0102), ("E1", 4, "gain", 0.0, 4.0)}
+
+
+@pytest.mark.parametrize("job", [
+    streams.streaming_lot_ingest, streams.streaming_position_totals, streams.streaming_break_monitor,
+    streams.streaming_mapped_audit, streams.streaming_calc_responses], ids=lambda job: job.__name__)
+def test_streams_resume_in_their_work_folder(spark, data_dir, scratch, job):
+    def written():
+        return {p: p.stat().st_mtime_ns for p in Path(scratch).rglob("*.parquet")}
+
+    first = sorted(map(str, job(spark, f"{data_dir}/sf0.001", work=scratch).collect()))
+    files = written()
+    assert first and files
+    assert sorted(map(str, job(spark, f"{data_dir}/sf0.001", work=scratch).collect())) == first
+    assert written() == files
