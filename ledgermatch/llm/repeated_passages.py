@@ -1,11 +1,9 @@
-"""Removing passages that earlier documents have, by relative Lempel-Ziv parsing.
-
-Documents are factored against a reference: the phrases of 50 words that more
-than one document has, each with the first document that has it. A document is
-parsed from left to right; a factor begins where an earlier document has the
-phrase and goes on, word by word, as long as one has the next. Phrases that lie
-across the boundary of two factors are looked up as well, so a passage that
-goes on in another reference document is found in full.
+"""Removing passages that earlier documents have, found by hashes of their phrases.
+
+The reference is the phrases of 50 words that more than one document has, each
+with the first document that has it. Every phrase of a document is looked up
+there, and phrases found that overlap or touch make one passage, whichever
+earlier documents they are from.
 
 Of all phrases only few repeat, so the reference is limited in two steps. Each
 phrase is first known by the least hash of its short word groups; phrases that
