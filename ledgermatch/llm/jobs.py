@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.llm import (
-    exact_dedup, language_id, language_model, near_duplicates, packing, repeated_passages, toxicity,
+    exact_dedup, language_id, language_model, near_duplicates, packing, repeated_passages,
+    shared_shingles, toxicity,
 )
 from ledgermatch.llm.byte_pieces import BytePieces
 from ledgermatch.llm.words import residue
@@ -94,3 +95,8 @@ def link_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     found = near_duplicates.near_duplicates(documents(spark, root))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def link_overlapping_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return shared_shingles.link_overlaps(documents(spark, root))
