@@ -8,19 +8,24 @@ meet, their equal coordinates are counted, and pairs with enough of them are
 confirmed on the texts' full sets.
 
 A large group of near-copies would make pairs of everybody with everybody. So
-neighbours in the postings are confirmed first. What they connect is one group,
-and only pairs between different groups are looked at after that.
+some pairs under each key are confirmed first, a few for each set. What they
+connect is one group. Groups that still have matches between them are brought
+together, each text once, and compared until they are linked or told apart.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
+from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.near_duplicates import connected
@@ -32,9 +37,13 @@ COORDINATES = 32
 MISSED = 5e-5  # chance that a pair right at the threshold agrees in too few coordinates
 LEVELS = 1 << 16  # counters of how common coordinate-value pairs are
 PIECE = 4_096  # sets under one coordinate-value pair that meet in one step
+FAN = 8  # sets that are compared with the same one under a key at first
+FINE = 128  # coordinates that tell which texts of a cluster are worth comparing
+BITS = 1 << 23  # that tell apart texts that are needed again
+GATHERED = 4_000_000  # shingles of a cluster that meet in one step
 POSTED = "key long, set binary, size long, marks binary"
 
-SALTS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64) * BASE)
+SALTS = mix(np.arange(1, FINE + 1, dtype=np.uint64) * BASE)
 
 
 def shingles(text: str | None, width: int = SHINGLE) -> np.ndarray:
@@ -44,23 +53,28 @@ def shingles(text: str | None, width: int = SHINGLE) -> np.ndarray:
     return np.unique(rolling(words, min(width, max(len(words), 1))))
 
 
-def signature(hashes: np.ndarray) -> np.ndarray:
+def signature(hashes: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
     """For each coordinate, a hash of the shingle that comes first in its order."""
-    least = np.full(COORDINATES, 2 ** 64 - 1, np.uint64)
-    for at in range(0, len(hashes), 1 << 14):
-        part = (hashes[at:at + (1 << 14)] ^ SALTS[:, None]) * MIX
+    least, salts = np.full(coordinates, 2 ** 64 - 1, np.uint64), SALTS[:coordinates]
+    for at in range(0, len(hashes), 1 << 13):
+        part = (hashes[at:at + (1 << 13)] ^ salts[:, None]) * MIX
         least = np.minimum(least, (part ^ part >> np.uint64(32)).min(axis=1))
-    return mix(least ^ SALTS)
+    return mix(least ^ salts)
 
 
-def least_matches(percent: int) -> int:
+def least_matches(percent: int, coordinates: int = COORDINATES) -> int:
     """Coordinates in which sets that overlap by `percent` agree, but for MISSED."""
-    share_, total = percent / 100, 0.0
-    for matches in range(COORDINATES + 1):
-        total += math.comb(COORDINATES, matches) * share_ ** matches * (1 - share_) ** (COORDINATES - matches)
+    alike, total = percent / 100, 0.0
+    for matches in range(coordinates + 1):
+        total += math.comb(coordinates, matches) * alike ** matches * (1 - alike) ** (coordinates - matches)
         if total > MISSED:
             return max(matches, 1)
-    return COORDINATES
+    return coordinates
+
+
+def overlap(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * both >= percent * (len(one) + len(other) - both)
 
 
 def fixed(column: pa.Array, width: int) -> np.ndarray:
@@ -116,10 +130,12 @@ class Matching:
     def __init__(self, percent: int):
         self.percent, self.least = percent, least_matches(percent)
 
-    def __call__(self, sizes: np.ndarray, marks: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    def equal(self, sizes: np.ndarray, marks: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Coordinates in which sets a and b agree, 0 if they don't match."""
         near = 100 * np.minimum(sizes[a], sizes[b]) >= self.percent * np.maximum(sizes[a], sizes[b])
-        near[near] = (marks[a[near]] == marks[b[near]]).sum(axis=1) >= self.least
-        return near
+        found = np.zeros(len(a), int)
+        found[near] = (marks[a[near]] == marks[b[near]]).sum(axis=1)
+        return np.where(found >= self.least, found, 0)
 
 
 def postings(sets: DataFrame, matching: Matching) -> DataFrame:
@@ -155,7 +171,7 @@ def postings(sets: DataFrame, matching: Matching) -> DataFrame:
                 for a, b in pairs_by_key(table["0"].to_numpy()):
                     new = ~(met[a] & met[b])
                     a, b = a[new], b[new]
-                    near = matching(sizes, marks, a, b)
+                    near = matching.equal(sizes, marks, a, b) > 0
                     met[a[near]] = met[b[near]] = True
                 table = table.filter(pa.array(met))
             yield table.combine_chunks().to_batches()[0].columns if len(table) else [[]] * 4
@@ -164,71 +180,158 @@ def postings(sets: DataFrame, matching: Matching) -> DataFrame:
     return map_columns(spread.repartition("key").sortWithinPartitions("key", "set"), drop_lonely, POSTED)
 
 
-def neighbours(posted: DataFrame, matching: Matching) -> DataFrame:
-    """Matches (a, b) that follow each other under a key: few for each set."""
+def first_pairs(posted: DataFrame, matching: Matching) -> DataFrame:
+    """For each set the best of its first matches (a, b). Under a key, every set
+    is compared with one before it, and with that at most FAN others are."""
     def run(batches: Iterator[list]) -> Iterator[list]:
         for keys, names, sizes, marks in batches:
             key = keys.to_numpy()
-            a = np.flatnonzero(key[:-1] == key[1:])
-            a = a[matching(sizes.to_numpy(), fixed(marks, COORDINATES), a, a + 1)]
-            yield [names.take(pa.array(a)), names.take(pa.array(a + 1))]
+            place = np.arange(len(key)) - np.searchsorted(key, key)
+            b = np.flatnonzero(place)
+            a = b - place[b] + (place[b] - 1) // FAN
+            equal = matching.equal(sizes.to_numpy(), fixed(marks, COORDINATES), a, b)
+            yield [*(names.take(pa.array(x[equal > 0])) for x in (a, b)), equal[equal > 0]]
 
-    return map_columns(posted, run, "a binary, b binary").distinct()
+    found = map_columns(posted, run, "a binary, b binary, equal long")
+    return found.groupBy("b").agg(F.max(F.struct("equal", "a")).alias("best")).select("best.a", "b")
 
 
-def across(posted: DataFrame, roots: DataFrame, matching: Matching) -> DataFrame:
-    """All matches (a, b) under any key between sets with different roots.
+class Groups:
+    """Groups that are joined as links between them are found."""
 
-    Keys whose sets have the same root are done with. The sets of others are
-    dealt to pieces, and each two pieces of a key meet in a step of their own.
-    """
+    def __init__(self):
+        self.above: dict = {}
+
+    def top(self, name):
+        while (above := self.above.get(name, name)) != name:
+            self.above[name] = self.above.get(above, above)
+            name = above
+        return name
+
+    def join(self, one, other) -> bool:
+        """Whether the two were apart until now."""
+        one, other = self.top(one), self.top(other)
+        self.above[one] = other
+        return one != other
+
+
+def dealt(rows: DataFrame, key: str, pieces: str) -> DataFrame:
+    """Rows of a key by steps in which each two of its pieces meet."""
+    return (rows.withColumn("piece", F.pmod(F.xxhash64("set"), F.col(pieces)))
+            .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col(pieces) - 1)))
+            .withColumns({"step": F.xxhash64(key, F.least("piece", "with"), F.greatest("piece", "with")),
+                          "alone": F.col("piece") == F.col("with")}))
+
+
+def matching_groups(posted: DataFrame, roots: DataFrame, matching: Matching) -> DataFrame:
+    """Links (a, b) that connect all groups (by their roots) with matches between
+    their sets. Keys whose sets are all in one group are done with."""
     named = posted.join(roots, posted["set"] == roots["node"], "left").select(
         *posted.columns, F.coalesce("root", "set").alias("root"))
     open_ = (named.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("one"), F.max("root").alias("other"))
              .filter("one != other").select("key", F.ceil(F.col("n") / PIECE).alias("pieces")))
-    own = F.pmod(F.xxhash64("set"), F.col("pieces"))
-    met = (named.join(open_, "key").withColumn("piece", own)
-           .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)))
-           .select(F.xxhash64("key", F.least("piece", "with"), F.greatest("piece", "with")).alias("step"),
-                   "set", "size", "marks", "root", "piece", (F.col("piece") == F.col("with")).alias("alone")))
+    met = dealt(named.join(open_, "key"), "key", "pieces").select("step", "size", "marks", "root", "piece", "alone")
 
     def run(batches: Iterator[list]) -> Iterator[list]:
         for table, _ in whole_keys(batches):
             if not len(table):
                 continue
-            names, sizes, marks = table["1"].combine_chunks(), table["2"].to_numpy(), fixed(table["3"], COORDINATES)
-            roots_, piece, alone = fixed(table["4"], 16).view("S16").ravel(), table["5"].to_numpy(), table["6"].to_numpy()
+            sizes, marks, groups = table["1"].to_numpy(), fixed(table["2"], COORDINATES), Groups()
+            names, root = np.unique(fixed(table["3"], 16).view("V16").ravel(), return_inverse=True)
+            piece, alone = table["4"].to_numpy(), table["5"].to_numpy()
+            top = np.arange(len(names))
             for a, b in pairs_by_key(table["0"].to_numpy()):
-                new = (roots_[a] != roots_[b]) & (alone[a] | (piece[a] != piece[b]))
+                new = (top[root[a]] != top[root[b]]) & (alone[a] | (piece[a] != piece[b]))
                 a, b = a[new], b[new]
-                near = matching(sizes, marks, a, b)
-                if near.any():
-                    yield [names.take(pa.array(x[near])) for x in (a, b)]
+                near = matching.equal(sizes, marks, a, b) > 0
+                links = [x for x in np.unique(np.stack([root[a[near]], root[b[near]]], axis=1), axis=0).tolist()
+                         if groups.join(*x)]
+                if links:
+                    top = np.array([groups.top(i) for i in range(len(names))])
+                    yield [pa.array([names[i].tobytes() for i in side], pa.binary()) for side in zip(*links)]
+
+    return map_columns(met.repartition("step").sortWithinPartitions("step"), run, "a binary, b binary").distinct()
 
-    found = map_columns(met.repartition("step").sortWithinPartitions("step"), run, "a binary, b binary")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+def maybe_among(digests: DataFrame) -> Column:
+    """Whether `digest` may be one of those given, told by a fixed number of
+    bits: so that most other rows are left out before a join."""
+    bit = F.col("digest").bitwiseAND(BITS - 1)
+    words = digests.groupBy(F.shiftright(bit, 5).alias("word")).agg(
+        F.bit_or(F.pow(F.lit(2), bit.bitwiseAND(31)).cast("long")).alias("bits")).collect()
+    table = np.zeros(BITS // 32, np.uint32)
+    table[[row["word"] for row in words]] = [row["bits"] for row in words]
+    known = share(digests.sparkSession, table)
+
+    @F.pandas_udf("boolean")
+    def among(values: pd.Series) -> pd.Series:
+        bits = values.to_numpy() & BITS - 1
+        return pd.Series(known.value[bits >> 5] >> (bits & 31).astype(np.uint32) & 1 == 1)
+
+    return among("digest")
+
+
+def texts_of(wanted: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """`wanted` (set, ...) with a text that has that set of shingles."""
+    found = written(sets.select("set", "source.*").join(wanted, "set"), "wanted-sets")
+    docs = docs.filter(maybe_among(found.select(F.col("text_digest").alias("digest"))))
+    return written(docs.join(found, docs["doc_id"].eqNullSafe(found["id"]) & (docs["digest"] == found["text_digest"]))
+                   .select(*wanted.columns, "text").dropDuplicates(["set"]), "wanted-texts")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those pairs (a, b) of sets that overlap by `percent`, by their texts."""
     pairs = written(pairs, "matches")
-    needed = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-    sources = written(sets.join(needed, "set").select("set", "source.*"), "matched-sets")
-    texts = written(docs.join(sources, docs["doc_id"].eqNullSafe(sources["id"]) & (docs["digest"] == sources["text_digest"]))
-                    .select("set", "text").dropDuplicates(["set"]), "matched-texts")
+    texts = texts_of(pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct(), sets, docs)
 
     def check(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for a, b, one, other in rows:
-            one, other = shingles(one, width), shingles(other, width)
-            both = len(np.intersect1d(one, other, assume_unique=True))
-            if 100 * both >= percent * (len(one) + len(other) - both):
-                yield a, b
+        yield from ((a, b) for a, b, one, other in rows if overlap(shingles(one, width), shingles(other, width), percent))
 
     sides = [texts.select(F.col("set").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab"]
     both = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b")
     return written(map_rows(both, check, "a binary, b binary"), "links")
 
 
+def linked_groups(near: DataFrame, roots: DataFrame, sets: DataFrame, docs: DataFrame, width: int,
+                  percent: int) -> DataFrame:
+    """Links (a, b) between groups, by their roots, with texts that overlap.
+
+    `near` (a, b) connects the groups that may have any to clusters. A cluster's
+    texts are compared in one step, or if they are too many in steps for each
+    two of its pieces.
+    """
+    clusters = connected(near)
+    members = (sets.join(roots, sets["set"] == roots["node"], "left")
+               .select("set", "size", F.coalesce("root", "set").alias("group"))
+               .join(clusters.select(F.col("node").alias("group"), F.col("root").alias("cluster")), "group"))
+    wanted = written(members, "clusters")
+    steps = wanted.groupBy("cluster").agg(F.ceil(F.sum("size") / GATHERED).alias("pieces"))
+    texts = texts_of(wanted, sets.drop("size"), docs).join(steps, "cluster")
+    rows = dealt(texts, "cluster", "pieces").repartition("step").sortWithinPartitions("step", "group")
+
+    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for _, own in groupby(rows, itemgetter(0)):
+            yield from compare([(group, piece, alone, shingles(text, width)) for _, group, piece, alone, text in own])
+
+    def compare(own: list[tuple]) -> Iterator[tuple]:
+        count, groups = Counter(row[0] for row in own), Groups()
+        own.sort(key=lambda row: (count[row[0]], row[0]))  # the largest group comes last and meets only others
+        sizes = np.array([len(row[3]) for row in own])
+        marks = np.stack([signature(row[3], FINE).astype(np.uint8) for row in own])
+        ends = np.cumsum([count[group] for group in dict.fromkeys(row[0] for row in own)])
+        for i, end in enumerate(np.repeat(ends, np.diff(ends, prepend=0)).tolist()):
+            near = end + np.flatnonzero(100 * np.minimum(sizes[end:], sizes[i]) >= percent * np.maximum(sizes[end:], sizes[i]))
+            near = near[(marks[near] == marks[i]).sum(axis=1) >= fine]
+            for j in near.tolist():
+                (a, piece, alone, one), (b, other_piece, _, other) = own[i], own[j]
+                if (alone or piece != other_piece) and groups.top(a) != groups.top(b) and overlap(one, other, percent):
+                    groups.join(a, b)
+                    yield a, b
+
+    fine = least_matches(percent, FINE)
+    return written(map_rows(rows.select("step", "group", "piece", "alone", "text"), run, "a binary, b binary"), "links")
+
+
 def link_overlaps(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Each row of `docs` (doc_id, text) with its group: doc_id, n_shingles,
     component_id, kept.
@@ -254,11 +357,13 @@ def link_overlaps(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT)
         F.min(F.struct(F.col("doc_id").alias("id"), F.col("digest").alias("text_digest"))).alias("source")), "sets")
     matching = Matching(percent)
     posted = written(postings(sets, matching), "postings")
-    near = confirmed(neighbours(posted, matching), sets, docs, width, percent)
-    far = confirmed(across(posted, connected(near), matching), sets, docs, width, percent)
-    roots = connected(near.unionByName(far))
-    grouped = sets.join(roots, sets["set"] == roots["node"], "left").select(
-        "set", "least", F.coalesce("root", "set").alias("root"))
+    roots = connected(confirmed(first_pairs(posted, matching), sets, docs, width, percent))
+    near = written(matching_groups(posted, roots, matching), "matching-groups")
+    joined = connected(linked_groups(near, roots, sets, docs, width, percent)).select(
+        F.col("node").alias("root"), F.col("root").alias("top"))
+    grouped = (sets.join(roots, sets["set"] == roots["node"], "left")
+               .select("set", "least", F.coalesce("root", "set").alias("root"))
+               .join(joined, "root", "left").select("set", "least", F.coalesce("top", "root").alias("root")))
     groups = grouped.groupBy("root").agg(F.min("least").alias("group"))
     named = grouped.join(groups, "root").select("set", "group")
     found = marked.join(named, "set", "left").withColumn(

@@ -35,9 +35,10 @@ def compare_all(rows):
             for i, ((doc_id, _), s) in enumerate(zip(rows, sets))]
 
 
-@pytest.mark.parametrize("piece", [5, shared_shingles.PIECE])
-def test_overlapping_texts(docs, odd_docs, monkeypatch, piece):
+@pytest.mark.parametrize("piece, gathered", [(5, 500), (shared_shingles.PIECE, shared_shingles.GATHERED)])
+def test_overlapping_texts(docs, odd_docs, monkeypatch, piece, gathered):
     monkeypatch.setattr(shared_shingles, "PIECE", piece)
+    monkeypatch.setattr(shared_shingles, "GATHERED", gathered)
     random.seed(8)
     words, rows = [f"w{i}" for i in range(400)], []
     for doc_id in range(200, 800, 12):  # chains of edits, whose ends overlap less than links ask for
