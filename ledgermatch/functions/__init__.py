@@ -6,6 +6,7 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 from operator import and_, or_
 
@@ -110,3 +111,10 @@ def negate(c) -> Column:
 def utc_midnight(date: str) -> F.Column:
     """The start of a date in UTC, whatever the session's time zone is."""
     return F.timestamp_micros(F.unix_date(date).cast("bigint") * F.lit(86_400_000_000))
+
+
+def as_date(value) -> dt.date | None:
+    """A date given as such or as ISO text."""
+    if value is None or isinstance(value, dt.date):
+        return value
+    return dt.date.fromisoformat(str(value))

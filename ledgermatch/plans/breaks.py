@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermatch.functions import as_date
 from ledgermatch.operators import breaks as brk
+from ledgermatch.operators import ledger
 from ledgermatch.operators import positions as pos
 from ledgermatch.operators import transactions as txn
 from ledgermatch.plans.common import (
     distinct_dates, nth_latest_date, resolve_previous, resolve_since,
     resolve_today,
 )
+from ledgermatch.session import shared_dir
+from ledgermatch.sources.parts import PartedTables
 from ledgermatch.sources.schemas import RECON_COLUMNS
 from ledgermatch.sources.tables import Lake
 
@@ -74,7 +78,11 @@ def break_transaction_history(spark: SparkSession, root: str, date=None,
     """Custodian transactions since a start date behind today's new breaks."""
     lake = Lake(spark, root)
     today, keys = _new_break_keys(lake, date, previous, cash_alias, tolerances)
-    since = resolve_since(today, since)
+    return transactions_behind(lake, keys, resolve_since(today, since))
+
+
+def transactions_behind(lake: Lake, keys: DataFrame, since) -> DataFrame:
+    """Custodian transactions of the given (custodian-spelled) break keys."""
     scoped = lake.custodian_txns.filter(F.col("snapshot_date") >= F.lit(since))
     hits = brk.rows_for_keys(scoped, keys, "account_code", "security_id1")
     return hits.select(F.col("snapshot_date").alias("source"), *txn.TXN_COLUMNS)
@@ -88,7 +96,11 @@ def break_position_history(spark: SparkSession, root: str, date=None,
     """Unaggregated custodian lots since a start date for new break keys."""
     lake = Lake(spark, root)
     today, keys = _new_break_keys(lake, date, previous, cash_alias, tolerances)
-    since = resolve_since(today, since)
+    return positions_behind(lake, keys, resolve_since(today, since))
+
+
+def positions_behind(lake: Lake, keys: DataFrame, since) -> DataFrame:
+    """Custodian lots of the given (custodian-spelled) break keys."""
     scoped = lake.custodian_lots.filter(F.col("snapshot_date") >= F.lit(since))
     hits = brk.rows_for_keys(scoped, keys, "account_code", "security_id")
     return hits.select(F.col("snapshot_date").alias("source"), "position_date",
@@ -96,12 +108,17 @@ def break_position_history(spark: SparkSession, root: str, date=None,
                        "mv_local", "loaded_at")
 
 
-def _matrix(spark, root, measure, flag, date, since, cash_alias, tolerances):
+def _matrix(spark, root, measure, date, since, cash_alias, tolerances):
     lake = Lake(spark, root)
     today = resolve_today(lake.custodian_lots, date)
-    since = resolve_since(today, since)
-    breaks = _breaks_of(lake, today, cash_alias, tolerances)
-    keys = breaks.filter(~F.col(flag)).select(*brk.BREAK_KEY).distinct()
+    return matrix_of(lake, _breaks_of(lake, today, cash_alias, tolerances), measure,
+                     resolve_since(today, since), cash_alias)
+
+
+def matrix_of(lake: Lake, breaks: DataFrame, measure: str, since,
+              cash_alias: str = pos.CUSTODIAN_CASH_ID) -> tuple[DataFrame, list]:
+    """The long matrix of a day's breaks of one measure, and its dates."""
+    keys = breaks.filter(~F.col(f"{measure}_reconciled")).select(*brk.BREAK_KEY).distinct()
     dates = distinct_dates(lake.custodian_lots, "snapshot_date", since)
     return brk.break_matrix(lake.custodian_lots, keys, measure, dates,
                             cash_alias), dates
@@ -112,7 +129,7 @@ def break_units_matrix(spark: SparkSession, root: str, date=None, since=None,
                        tolerances: pos.Tolerances = pos.DEFAULT_TOLERANCES
                        ) -> DataFrame:
     """Zero-filled daily custodian unit totals for today's unit breaks."""
-    return _matrix(spark, root, "units", "units_reconciled", date, since,
+    return _matrix(spark, root, "units", date, since,
                    cash_alias, tolerances)[0]
 
 
@@ -121,7 +138,7 @@ def break_mv_matrix(spark: SparkSession, root: str, date=None, since=None,
                     tolerances: pos.Tolerances = pos.DEFAULT_TOLERANCES
                     ) -> DataFrame:
     """Zero-filled daily custodian MV totals for today's MV breaks."""
-    return _matrix(spark, root, "mv", "mv_reconciled", date, since,
+    return _matrix(spark, root, "mv", date, since,
                    cash_alias, tolerances)[0]
 
 
@@ -129,8 +146,7 @@ def break_matrix_wide(spark: SparkSession, root: str, measure: str = "units",
                       date=None, since=None,
                       cash_alias: str = pos.CUSTODIAN_CASH_ID) -> DataFrame:
     """The break matrix with one column per snapshot date, in date order."""
-    flag = {"units": "units_reconciled", "mv": "mv_reconciled"}[measure]
-    long, dates = _matrix(spark, root, measure, flag, date, since, cash_alias,
+    long, dates = _matrix(spark, root, measure, date, since, cash_alias,
                           pos.DEFAULT_TOLERANCES)
     return brk.matrix_wide(long, measure, dates)
 
@@ -232,3 +248,38 @@ def new_break_transaction_summary(spark: SparkSession, root: str, date=None,
         F.coalesce(F.col("a.transactions"), F.lit(0)).cast("long").alias("transactions"),
         F.coalesce(F.col("a.net_quantity"), F.lit(0.0)).alias("net_quantity"),
         F.col("a.last_trade_date").alias("last_trade_date"))
+
+
+def break_ledger(spark: SparkSession, root: str, out: str | None = None, dates=None,
+                 cash_alias: str = pos.CUSTODIAN_CASH_ID,
+                 tolerances: pos.Tolerances = pos.DEFAULT_TOLERANCES) -> DataFrame:
+    """Every run of consecutive snapshots on which a key breaks, open or fixed.
+
+    The ledger is kept in ``out`` (by default a fresh shared folder) together
+    with each date's open keys. Only ``dates`` are reconciled, by default those
+    that the ledger lacks; name a date again when it was delivered again. All
+    changes show at once, so a run that stops midway leaves the last ledger.
+    """
+    lake, tables = Lake(spark, root), PartedTables(spark, out or shared_dir(spark, "break-ledger"))
+    delivered = distinct_dates(lake.custodian_lots, "snapshot_date")
+    days = "snapshot_date date"
+    known = [r[0] for r in tables.read("dates", days).sort("snapshot_date").collect()]
+    dates = sorted({as_date(d) for d in dates} if dates is not None else set(delivered) - set(known))
+    if not dates:
+        return tables.read("runs", ledger.RUNS)
+    recon = pos.multi_day_recon(lake.book_positions, lake.custodian_lots, lake.securities, cash_alias,
+                                tolerances, dates)
+    keys = tables.stage("open", ledger.open_keys(pos.breaks_only(recon)), "snapshot_date", dates)
+    if known and len(dates) == 1 and dates[0] > known[-1] and dates[0] in delivered:
+        known.append(dates[0])
+        latest = tables.read("runs", ledger.RUNS, [ledger.LATEST])
+        runs = tables.stage("runs", ledger.advance_runs(latest, keys.rows, dates[0], known[-2]), "part", [ledger.LATEST])
+    else:
+        kept = set(tables.parts("open")) - set(map(str, dates))
+        known = sorted((set(known) | set(dates)) & set(delivered))
+        every = tables.read("open", ledger.OPEN_KEYS, kept).unionByName(keys.rows)
+        runs = tables.stage("runs", ledger.build_runs(every, spark.createDataFrame([(d,) for d in known], days)),
+                            "part", None)
+    listed = spark.createDataFrame([(d,) for d in known], days).withColumn("part", F.lit("all"))
+    tables.commit(keys, runs, tables.stage("dates", listed, "part", None))
+    return tables.read("runs", ledger.RUNS)

@@ -13,13 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HISTORY_DAYS = 14
-
+from ledgermatch.functions import as_date
 
-def as_date(value) -> dt.date | None:
-    if value is None or isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(str(value))
+HISTORY_DAYS = 14
 
 
 def nth_latest_date(df: DataFrame, column: str, n: int = 1,

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermatch.operators import compare as cmp
+from ledgermatch.session import shared_dir
 from ledgermatch.sources.schemas import NAV_METRICS
+from ledgermatch.sources.sinks import write_per_entity
 from ledgermatch.sources.tables import Lake
 
 # The year-end month that the environment comparison leaves out.
@@ -90,13 +92,14 @@ def entity_series(spark: SparkSession, root: str, environment: str = "production
 
 def nav_series_entity_export(spark: SparkSession, root: str,
                              environment: str = "production",
-                             level: str = "account") -> DataFrame:
-    """What the per-entity export writes: rows and month range per entity.
+                             level: str = "account", out: str | None = None) -> DataFrame:
+    """Write each entity's series to ``out`` and list rows and months of each.
 
-    The files themselves are written by
-    :func:`ledgermatch.sources.sinks.write_per_entity`.
+    :func:`ledgermatch.sources.sinks.read_entity` gives one entity's series.
+    ``out`` defaults to a fresh shared folder.
     """
-    return cmp.entity_export_summary(entity_series(spark, root, environment, level))
+    series = entity_series(spark, root, environment, level)
+    return cmp.entity_export_summary(write_per_entity(series, out or shared_dir(spark, "entity-series")))
 
 
 def linked_return_compare(spark: SparkSession, root: str, base: str = "production",

@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 from ledgermatch.operators import positions as pos
 from ledgermatch.plans.common import resolve_today
 from ledgermatch.session import shared_dir
-from ledgermatch.sources.sinks import keep_partitioned
+from ledgermatch.sources.parts import PartedTables
 from ledgermatch.sources.tables import Lake
 
 
@@ -62,11 +62,13 @@ def multi_day_position_recon(spark: SparkSession, root: str,
                              dates=None, out: str | None = None) -> DataFrame:
     """The daily reconciliation of every date, as a table partitioned by date.
 
-    With ``dates``, only those are reconciled and replaced in ``out``; the whole
-    table is returned. ``out`` defaults to a fresh shared folder.
+    With ``dates``, only those are reconciled and replaced in ``out``, also if
+    they have no rows now; the whole table is returned. ``out`` defaults to a
+    fresh shared folder.
     """
     rows = recon_of_all_days(spark, root, cash_alias, tolerances, dates)
-    return keep_partitioned(rows, out or shared_dir(spark, "recon-history"))
+    tables = PartedTables(spark, out or shared_dir(spark, "recon-history"))
+    return tables.replace("recon", rows, "snapshot_date", dates)
 
 
 def live_book_positions(spark: SparkSession, root: str) -> DataFrame:

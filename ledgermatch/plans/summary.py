@@ -22,23 +22,23 @@ def account_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     return summ.account_hierarchy(lake.accounts, lake.client_households)
 
 
-def _grid(spark, root, date, mv_threshold=None) -> DataFrame:
-    lake = Lake(spark, root)
+def _joined(spark, root, date, mv_threshold=None) -> DataFrame:
     recon = daily_position_recon(spark, root, date)
     if mv_threshold is not None:
         recon = summ.with_mv_threshold(recon, mv_threshold)
-    return summ.break_grid(summ.summary_categories(recon, lake.securities))
+    return counts_with_hierarchy(Lake(spark, root), recon)
 
 
-def _joined(spark, root, date, mv_threshold=None) -> DataFrame:
-    lake = Lake(spark, root)
+def counts_with_hierarchy(lake: Lake, recon: DataFrame) -> DataFrame:
+    """A day's break counts per account and category, with client and household."""
     hierarchy = summ.account_hierarchy(lake.accounts, lake.client_households)
-    return summ.attach_hierarchy(_grid(spark, root, date, mv_threshold), hierarchy)
+    return summ.attach_hierarchy(summ.break_grid(summ.summary_categories(recon, lake.securities)), hierarchy)
 
 
 def recon_summary_grid(spark: SparkSession, root: str, date=None) -> DataFrame:
     """Positions and breaks per account and asset category for one day."""
-    return _grid(spark, root, date)
+    recon = daily_position_recon(spark, root, date)
+    return summ.break_grid(summ.summary_categories(recon, Lake(spark, root).securities))
 
 
 def recon_summary_by_account(spark: SparkSession, root: str, date=None

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import re
 from collections import defaultdict
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgermatch.functions import path_date
+from ledgermatch.functions import as_date, path_date
 from ledgermatch.sources.files import glob_paths, union_by_name
+from ledgermatch.sources.parts import PartedTables
 from ledgermatch.sources.schemas import FEEDS
 from ledgermatch.sources.sinks import write_partitioned
 
+COUNTS = "feed string, snapshot_date date, row_count bigint"
 CUSTODIAN_FEEDS = ("custodian_lots", "custodian_txns")
 
 # The custodian's file of each feed, and the feed's columns by its headers.
@@ -82,41 +82,27 @@ def land_daily_drop(spark: SparkSession, drops: dict[str, DataFrame], date,
                     target_root: str) -> DataFrame:
     """Land each feed's rows of one date, stamped with that date.
 
-    Every feed is written with dynamic partition overwrite into
-    ``<target_root>/<feed>``, so rerunning a date replaces only its
-    partition; a feed with no rows for the date is not written at all and
-    leaves its table unchanged. Returns the rows landed per feed.
+    All feeds are written first and then take the place of that date's earlier
+    rows at once: a run that stops between two feeds changes nothing, and one
+    repeated replaces only its date. A feed without rows for the date leaves
+    its table unchanged. Returns the rows landed per feed.
     """
-    d = date if isinstance(date, dt.date) else dt.date.fromisoformat(str(date))
-    counts = []
-    for feed, df in drops.items():
-        schema = FEEDS[feed]
-        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields
-                           if f.name != "snapshot_date"]).withColumn(
-            "snapshot_date", F.lit(d))
-        rows = rows.persist()
-        n = rows.count()
-        if n:
-            write_partitioned(rows, f"{target_root.rstrip('/')}/{feed}")
-        rows.unpersist()
-        counts.append((feed, d, n))
-    return spark.createDataFrame(counts, "feed string, snapshot_date date, row_count bigint")
+    day, tables = as_date(date), PartedTables(spark, target_root)
+    changes = [tables.stage(feed, df.select(*[
+        (F.lit(day) if f.name == "snapshot_date" else F.col(f.name)).cast(f.dataType).alias(f.name)
+        for f in FEEDS[feed].fields]), "snapshot_date") for feed, df in drops.items()]
+    tables.commit(*changes)
+    return spark.createDataFrame([(c.name, day, c.rows.count()) for c in changes], COUNTS)
+
+
+def landed_feed(spark: SparkSession, target_root: str, feed: str, dates=None) -> DataFrame:
+    """A landed feed's rows, of all dates or of some; files of others stay shut."""
+    return PartedTables(spark, target_root).read(feed, FEEDS[feed], dates)
 
 
 def landed_counts(spark: SparkSession, target_root: str, date,
                   feeds=CUSTODIAN_FEEDS) -> DataFrame:
-    """Rows landed for one date, read back from the lake tables."""
-    d = date if isinstance(date, dt.date) else dt.date.fromisoformat(str(date))
-    parts = []
-    for feed in feeds:
-        path = f"{target_root.rstrip('/')}/{feed}"
-        try:
-            df = spark.read.schema(FEEDS[feed]).parquet(path)
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            df = None
-        n = (df.filter(F.col("snapshot_date") == F.lit(d)).select(F.count(F.lit(1)))
-             .first()[0]) if df is not None else 0
-        parts.append((feed, d, n))
-    return spark.createDataFrame(parts, "feed string, snapshot_date date, row_count bigint")
+    """Rows landed for one date, read back from the landed tables."""
+    day = as_date(date)
+    return spark.createDataFrame(
+        [(feed, day, landed_feed(spark, target_root, feed, [day]).count()) for feed in feeds], COUNTS)

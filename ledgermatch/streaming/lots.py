@@ -17,10 +17,11 @@ TOTAL_KEYS = ("snapshot_date", "account_code", "security_id")
 
 def on_time_flag(lateness_hours: int = 72) -> F.Column:
     """A lot is on time when it arrives within the allowed lateness after
-    the start (00:00 UTC) of its snapshot date."""
+    the start (00:00 UTC) of its snapshot date. A lot whose arrival or snapshot
+    date isn't known is not."""
     limit = (utc_midnight("snapshot_date")
              + F.make_interval(hours=F.lit(lateness_hours)))
-    return F.col("loaded_at") <= limit
+    return F.coalesce(F.col("loaded_at") <= limit, F.lit(False))
 
 
 def ingest_lots(spark: SparkSession, source, snapshot_table: str,

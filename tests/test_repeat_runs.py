@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from helpers import spark_rows
 from ledgermatch.operators import reports as rep
 from ledgermatch.operators.quality import late_arrivals
-from ledgermatch.plans import breaks, nav, pack, reports, streams, summary, transfers
+from ledgermatch.plans import breaks, nav, pack, recon, reports, streams, summary, transfers
 from ledgermatch.sources.schemas import API_RESPONSES, CUSTODIAN_LOTS, FEEDS
 from ledgermatch.sources.sinks import write_per_entity
 from ledgermatch.sources.tables import read_feed
@@ -97,41 +97,52 @@ def test_lateness_is_the_same_in_any_time_zone(spark, data_dir):
     assert found[0] == found[1]
 
 
-def test_entity_folders_keep_leading_zeros(spark, scratch):
+def test_entities_keep_leading_zeros(spark, scratch):
     df = spark.createDataFrame([("000000001", "2026-01-31", 1.0)], "entity_id string, period_end string, gain double")
-    write_per_entity(df, scratch)
-    assert spark.read.parquet(scratch).select("entity_id").first()[0] == "000000001"
+    assert write_per_entity(df, scratch).first()["entity_id"] == "000000001"
 
 
-def test_report_pack(spark, data_dir, scratch):
+def in_order(rows, columns):
+    """Whether rows are sorted by the columns, nulls last."""
+    keys = [[(r[c] is None, r[c] if r[c] is not None else 0) for c in columns] for r in rows]
+    return keys == sorted(keys)
+
+
+def test_report_pack(spark, data_dir, scratch, monkeypatch):
     root = os.path.join(data_dir, "sf0.001")
+    dates, daily_recon = [], pack.pos.daily_recon
+    monkeypatch.setattr(pack.pos, "daily_recon", lambda *a: dates.append(a[3]) or daily_recon(*a))
     listed = {r["report"]: r["row_count"] for r in pack.daily_report_pack(spark, root, out=scratch).collect()}
-    assert len(listed) in (11, 12)
-    assert listed["daily_new_breaks"] == breaks.daily_new_breaks(spark, root).count()
+    assert len(listed) in (11, 12) and len(dates) == len(set(dates)) == 2
+    (date,) = os.listdir(os.path.join(scratch, "daily_position_recon"))
+    for name, job in {**vars(breaks), **vars(summary), **vars(recon)}.items():
+        if name in listed and not name.endswith("matrix"):
+            want = job(spark, root)
+            got = spark.read.schema(want.schema).csv(f"{scratch}/{name}/{date}", header=True, multiLine=True, escape='"')
+            assert spark_rows(got) == spark_rows(want), name
+            if name in ("daily_recon_breaks", "daily_new_breaks", "daily_fixed_breaks"):
+                assert in_order(got.collect(), ("account_id", "category", "units_diff", "security_name", "security_id"))
     keys = breaks.break_units_matrix(spark, root).select("account_id", "security_id").distinct()
     assert listed["break_units_matrix"] == keys.count()
     again = pack.daily_report_pack(spark, root, out=scratch)
     assert {r["report"]: r["row_count"] for r in again.collect()} == listed
-    folder = os.path.join(scratch, "daily_position_recon")
-    assert len(os.listdir(folder)) == 1
-    (date,) = os.listdir(folder)
-    got = spark.read.csv(os.path.join(folder, date), header=True)
-    keys = [(r["account_id"], r["security_id"]) for r in got.collect()]
-    assert keys == sorted(keys, key=lambda k: [(x is None, x or "") for x in k])
+    assert os.listdir(os.path.join(scratch, "daily_position_recon")) == [date]
 
 
 def test_comparison_report_pack(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     listed = {r["report"]: r["row_count"] for r in pack.comparison_report_pack(spark, root, out=scratch).collect()}
-    assert len(listed) == 5
-    assert listed["nav_regression"] == nav.nav_regression(spark, root).count()
-    folder = os.path.join(scratch, "transfer_values_cad")
-    (date,) = os.listdir(folder)
-    got = spark.read.csv(os.path.join(folder, date), header=True)
-    want = transfers.transfer_values_cad(spark, root)
-    assert got.columns == want.columns and listed["transfer_values_cad"] == got.count() == want.count()
-    dates = [r["trade_date"] for r in got.collect()]
-    assert dates == sorted(dates, key=lambda d: (d is None, d or ""))
+    assert len(listed) == 7
+    assert listed["nav_regression_production_candidate"] == nav.nav_regression(spark, root).count()
+    want = {f"environment_recon_production_staging_{level}": (nav.environment_recon(spark, root, level), ("entity_id", "period_end"))
+            for level in ("account", "client", "household")}
+    want["transfer_values_cad"] = transfers.transfer_values_cad(spark, root), ("trade_date",)
+    want["nav_regression_unreconciled_production_candidate"] = nav.nav_regression_unreconciled(spark, root), ("period_end", "entity_id")
+    for name, (rows, order) in want.items():
+        (date,) = os.listdir(f"{scratch}/{name}")
+        got = spark.read.schema(rows.schema).csv(f"{scratch}/{name}/{date}", header=True, multiLine=True, escape='"')
+        assert got.columns == rows.columns and listed[name] == got.count() == rows.count() > 0
+        assert in_order(got.collect(), order)
 
 
 def test_listing_and_request_status_by_hand(spark, scratch):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from helpers import spark_rows
 from ledgermatch.plans import audit, recon
 from ledgermatch.sources import files, ingest, sinks
-from ledgermatch.sources.schemas import CUSTODIAN_LOTS, SECURITIES
+from ledgermatch.sources.schemas import FEEDS, SECURITIES
 from ledgermatch.sources.tables import read_feed
 
 
@@ -95,7 +95,7 @@ def test_partitioned_rerun_replaces_only_its_date(spark, data_dir, scratch):
     counts = ingest.land_daily_drop(
         spark, {"custodian_lots": lots.filter(F.col("snapshot_date") == dates[0])},
         dates[0], target).collect()
-    landed = spark.read.schema(CUSTODIAN_LOTS).parquet(os.path.join(target, "custodian_lots"))
+    landed = ingest.landed_feed(spark, target, "custodian_lots")
     for d in dates:
         assert landed.filter(F.col("snapshot_date") == d).count() == \
             lots.filter(F.col("snapshot_date") == d).count()
@@ -104,21 +104,36 @@ def test_partitioned_rerun_replaces_only_its_date(spark, data_dir, scratch):
     empty = ingest.land_daily_drop(
         spark, {"custodian_lots": lots.limit(0)}, dt.date(2030, 1, 1), target).collect()
     assert empty[0].row_count == 0
-    assert spark_rows(spark.read.schema(CUSTODIAN_LOTS).parquet(
-        os.path.join(target, "custodian_lots"))) == spark_rows(landed)
+    assert spark_rows(ingest.landed_feed(spark, target, "custodian_lots")) == spark_rows(landed)
+
+
+def test_feeds_of_a_date_land_together(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    feeds = {f: read_feed(spark, root, f) for f in ingest.CUSTODIAN_FEEDS}
+    day = feeds["custodian_lots"].agg(F.max("snapshot_date")).first()[0]
+    drop = {f: df.filter(F.col("snapshot_date") == day) for f, df in feeds.items()}
+    before = ingest.land_daily_drop(spark, drop, day, scratch).collect()
+    broken = {"custodian_lots": drop["custodian_lots"].limit(1),
+              "custodian_txns": drop["custodian_txns"].withColumn("currency", F.raise_error(F.lit("cut off")))}
+    with pytest.raises(Exception, match="cut off"):
+        ingest.land_daily_drop(spark, broken, day, scratch)
+    assert ingest.landed_counts(spark, scratch, day).collect() == before
+    files = ingest.landed_feed(spark, scratch, "custodian_lots", [day]).inputFiles()
+    assert files and all(str(day) in f for f in files)
+    assert ingest.landed_feed(spark, scratch, "custodian_lots", ["2001-01-01"]).inputFiles() == []
 
 
 def test_write_per_entity(spark, data_dir, scratch):
     nav = read_feed(spark, os.path.join(data_dir, "sf0.001"), "nav_series").filter(
         "environment = 'production' AND level = 'account'").distinct()
-    out = os.path.join(scratch, "per_entity")
-    sinks.write_per_entity(nav, out)
-    entities = {r[0] for r in nav.select("entity_id").distinct().collect()}
-    folders = {d.split("=", 1)[1] for d in os.listdir(out) if d.startswith("folder=")}
-    assert folders == entities
-    one = sorted(entities)[0]
-    back = spark.read.parquet(os.path.join(out, f"entity_id={one}"))
-    assert back.count() == nav.filter(F.col("entity_id") == one).count()
+    written = sinks.write_per_entity(nav, scratch)
+    assert spark_rows(written) == spark_rows(nav)
+    assert len(written.inputFiles()) <= sinks.ENTITY_BUCKETS
+    for entity in sorted({r[0] for r in nav.select("entity_id").distinct().collect()})[:3]:
+        one = sinks.read_entity(spark, scratch, entity, nav.schema)
+        assert len(one.inputFiles()) == 1
+        assert [r.period_end for r in one.collect()] == [
+            r.period_end for r in nav.filter(F.col("entity_id") == entity).sort("period_end").collect()]
 
 
 def test_recon_history_replaces_only_given_dates(spark, data_dir, scratch):
@@ -135,7 +150,27 @@ def test_recon_history_replaces_only_given_dates(spark, data_dir, scratch):
 def test_lots_are_quarantined_or_passed_on(spark, data_dir, scratch):
     root, out = os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "checked")
     failing = audit.custodian_lots_validation(spark, root, out)
-    passed = spark.read.parquet(out).filter("passed = 'true'")
-    assert failing.count() and passed.count() and passed.filter("size(rules) > 0 or copies > 1").isEmpty()
-    copies = spark.read.parquet(out).groupBy().sum("copies").first()[0]
-    assert copies == read_feed(spark, root, "custodian_lots").count()
+    passed = audit.passed_lots(spark, out)
+    lots = read_feed(spark, root, "custodian_lots")
+    assert failing.count() and passed.count()
+    assert passed.count() + failing.agg(F.sum("copies")).first()[0] == lots.count()
+    assert passed.exceptAll(lots).isEmpty()
+
+
+def test_nothing_old_is_left_where_nothing_new_is(spark, data_dir, scratch):
+    root, mended = os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "mended")
+    for feed in FEEDS:
+        df = read_feed(spark, root, feed)
+        (audit.passed_lots(spark, f"{scratch}/lots") if feed == "custodian_lots" and
+         audit.custodian_lots_validation(spark, root, f"{scratch}/lots").count() else df).write.parquet(f"{mended}/{feed}.parquet")
+    assert audit.custodian_lots_validation(spark, mended, f"{scratch}/lots").count() == 0
+    days = [r[0] for r in read_feed(spark, root, "custodian_lots").select("snapshot_date").distinct().sort("snapshot_date").limit(2).collect()]
+    recon.multi_day_position_recon(spark, root, dates=days, out=f"{scratch}/recon")
+    lots = read_feed(spark, root, "custodian_lots").filter(F.col("snapshot_date") != days[0])
+    lots.write.mode("overwrite").parquet(f"{mended}/custodian_lots.parquet")
+    after = recon.multi_day_position_recon(spark, mended, dates=days[:1], out=f"{scratch}/recon")
+    assert {r[0] for r in after.select("snapshot_date").distinct().collect()} == {days[1]}
+    report = spark.createDataFrame([("a",)], "k string")
+    assert sinks.write_report(report, f"{scratch}/report")
+    assert not sinks.write_report(report.limit(0), f"{scratch}/report", skip_empty=True)
+    assert not [f for f in os.listdir(f"{scratch}/report") if f.startswith("part")]

@@ -9,6 +9,7 @@ from ledgermatch.operators import breaks as brk
 from ledgermatch.operators import positions as pos
 from ledgermatch.operators import reports as rep
 from ledgermatch.operators import transactions as txn
+from ledgermatch.plans import streams
 from ledgermatch.sources.tables import read_feed
 from ledgermatch.streaming import audit as s_audit
 from ledgermatch.streaming import lots as s_lots
@@ -100,3 +101,13 @@ def test_calc_responses_stream_keeps_latest(spark, data_dir, scratch):
     got = s_reports.current_rows(spark, landed, rows)
     want = rep.nav_rows(responses, rep.entity_listing(responses))
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_lots_without_times_are_late_not_lost(spark, data_dir, scratch):
+    lots = read_feed(spark, os.path.join(data_dir, "sf0.001"), "custodian_lots").limit(10).withColumn("n", F.monotonically_increasing_id())
+    lots = lots.withColumns({"loaded_at": F.when(F.col("n") % 4 != 0, F.col("loaded_at")),
+                             "snapshot_date": F.when(F.col("n") % 5 != 1, F.col("snapshot_date"))}).drop("n")
+    lots.write.parquet(os.path.join(scratch, "custodian_lots.parquet"))
+    found = streams.streaming_lot_ingest(spark, scratch)
+    assert spark_rows(found.drop("on_time")) == spark_rows(spark.read.parquet(os.path.join(scratch, "custodian_lots.parquet")))
+    assert found.filter("on_time AND (loaded_at IS NULL OR snapshot_date IS NULL)").isEmpty()
