@@ -16,9 +16,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.llm.tasks import map_rows, share
+from ledgermatch.llm.tasks import map_columns, share
 
 BUCKETS = 1 << 15
+STEP = 1 << 16  # n-grams of a text that are weighed at once
 UNKNOWN = "und"
 # Separators, digits and punctuation all count as a space.
 LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
@@ -67,7 +68,10 @@ class LanguageCodes:
         codeword lies about as near."""
         if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, False
-        bits = self.weights[grams(text)].mean(axis=0) / self.reach
+        found = grams(text)
+        # In steps, so that a long text takes little more memory than itself.
+        total = sum(self.weights[found[at:at + STEP]].sum(axis=0) for at in range(0, len(found), STEP))
+        bits = total / len(found) / self.reach
         # Bits whose classifiers tell languages well apart weigh more.
         loss = (np.exp(-np.clip(self.code * bits, -4, 4)) * self.reach).sum(axis=1) / self.reach.sum()
         share = np.exp(-4 * (loss - loss.min()))
@@ -84,24 +88,24 @@ def fit(docs: DataFrame) -> LanguageCodes:
     fixed number for each language, are added up and reach the driver. Without
     any labelled row there are no languages, and every text is `und`.
     """
-    def count(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def count(batches: Iterator[list]) -> Iterator[list]:
         seen: dict[str, np.ndarray] = {}
-        for text, lang in rows:
-            if any(map(str.isalpha, text)):
-                total = seen.setdefault(lang, np.zeros(BUCKETS, np.int64))
-                total += np.bincount(grams(text), minlength=BUCKETS)
+        for columns in batches:
+            for text, lang in zip(*(column.to_pylist() for column in columns)):
+                if any(map(str.isalpha, text)):
+                    total = seen.setdefault(lang, np.zeros(BUCKETS, np.int64))
+                    total += np.bincount(grams(text), minlength=BUCKETS)
         for lang, total in seen.items():
-            yield lang, total.tobytes()
-
-    def add(groups: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.int64) for c in groups["counts"])
-        return pd.DataFrame({"lang": groups["lang"][:1], "counts": [total.tobytes()]})
+            bucket = np.flatnonzero(total)
+            yield [[lang] * len(bucket), bucket, total[bucket]]
 
     labelled = docs.select("text", "lang").filter("text is not null and lang is not null")
-    rows = (map_rows(labelled, count, "lang string, counts binary", rows=16)
-            .groupBy("lang").applyInPandas(add, "lang string, counts binary").collect())
-    languages = sorted(r["lang"] for r in rows)
-    counts = {r["lang"]: np.frombuffer(r["counts"], np.int64) for r in rows}
+    rows = (map_columns(labelled, count, "lang string, bucket long, n long")
+            .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).collect())
+    counts: dict[str, np.ndarray] = {}
+    for lang, bucket, n in rows:
+        counts.setdefault(lang, np.zeros(BUCKETS, np.int64))[bucket] = n
+    languages = sorted(counts)
     code = codewords(len(languages))
     if not languages:
         return LanguageCodes([], code, np.zeros((BUCKETS, 1)), np.ones(1))

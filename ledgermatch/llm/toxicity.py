@@ -22,6 +22,7 @@ from ledgermatch.llm.tasks import map_rows, share
 from ledgermatch.llm.words import mix, runs, span_hashes
 
 SAMPLE = 4_000  # labelled documents of each kind that the field is fitted on
+BACKGROUND = 8  # of the stretches without any known word, one in so many is learned from
 BEGINNINGS = (4, 5, 6)  # bytes
 STRETCH = 32
 # True at the bytes of letters, and of all characters beyond ASCII.
@@ -123,8 +124,12 @@ def telling_features(toxic: list[np.ndarray], clean: list[np.ndarray]) -> np.nda
     return names[chosen]
 
 
-def fit_field(texts: list[str], toxic: list[int], rounds: int = 80) -> ToxicField:
-    """A field from documents and their labels (1: toxic)."""
+def fit_field(texts: list[str], toxic: list[int], rounds: int = 80, background: int = BACKGROUND) -> ToxicField:
+    """A field from documents and their labels (1: toxic).
+
+    It learns from all stretches of text that have a word or word beginning found
+    telling, and from one in `background` of the others, which are all alike.
+    """
     features, _, _, lengths = tokens([t.encode().lower() for t in texts])
     bounds, label = np.concatenate([[0], np.cumsum(lengths)]), np.asarray(toxic, bool)
     by_doc = [np.setdiff1d(features[a:b], [np.uint64(0)]) for a, b in zip(bounds, bounds[1:])]
@@ -138,10 +143,9 @@ def fit_field(texts: list[str], toxic: list[int], rounds: int = 80) -> ToxicFiel
     table = HashTable(known)
     found = table.find(features.ravel()).reshape(features.shape)
 
-    # Stretches with a known feature, and one in eight of the others.
     count = -(-lengths // STRETCH)
     stretch = np.repeat(np.cumsum(count) - count, lengths) + (np.arange(len(features)) - np.repeat(bounds[:-1], lengths)) // STRETCH
-    useful = np.arange(count.sum()) % 8 == 0
+    useful = np.arange(count.sum()) % background == 0
     useful[stretch[(found >= 0).any(axis=1)]] = True
     use = useful[stretch]
     found, marked, sizes = found[use], marked[use].astype(float), np.bincount(stretch[use])
@@ -167,7 +171,7 @@ def fit_field(texts: list[str], toxic: list[int], rounds: int = 80) -> ToxicFiel
     return field
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicField:
+def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, background: int = BACKGROUND) -> ToxicField:
     """Fit on the documents of `labels` (doc_id, toxic), up to `sample` toxic
     and as many clean ones, chosen by a hash of their doc_id.
 
@@ -181,7 +185,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicField:
 
     def learn(documents: Iterator[tuple]) -> Iterator[tuple]:
         found = sorted({(text, toxic) for _, text, toxic in documents})  # copies count once
-        yield pickle.dumps(fit_field([text for text, _ in found], [toxic for _, toxic in found])),
+        yield pickle.dumps(fit_field([text for text, _ in found], [toxic for _, toxic in found], background=background)),
 
     fitted = map_rows(rows.repartition(1), learn, "field binary").collect()
     return pickle.loads(fitted[0]["field"]) if fitted else fit_field([], [])
@@ -204,8 +208,12 @@ def tag(docs: DataFrame, field: ToxicField) -> DataFrame:
             chance, _ = shared.value.marginals(shared.value.unary(found), lengths)
             bounds = np.concatenate([[0], np.cumsum(lengths)])
             for (doc_id, _), text, a, b in zip(block, texts, bounds, bounds[1:]):
-                spans = [{"start": len(text[:starts[a + i]].decode()), "end": len(text[:ends[a + j - 1]].decode())}
-                         for i, j in zip(*runs(chance[a:b] >= 0.5))]
+                first, last = runs(chance[a:b] >= 0.5)
+                spans = []
+                if len(first):  # characters before each byte, counted once for all spans
+                    before = np.append(0, np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80))
+                    spans = [{"start": int(before[i]), "end": int(before[j])}
+                             for i, j in zip(starts[a + first], ends[a + last - 1])]
                 yield doc_id, float(chance[a:b].max(initial=0)), spans
 
     return map_rows(docs.select("doc_id", "text"), score,

@@ -125,3 +125,15 @@ def test_chat_parts_and_escapes(spark):
     for text in ("<|", r"<\|", r"<\\|a", "<<||", "plain | text"):
         assert chat.unescape(chat.escape(text)) == text and "<|" not in chat.escape(text)
     assert chat.format_conversations(turns.limit(0)).count() == 0
+
+
+def test_long_texts_take_linear_time(spark, docs):
+    text = "good words and a vile snarg é " * 60_000
+    field = toxicity.fit_field(["a vile snarg here"] * 40 + [f"number {i} snarg vile" for i in range(60)] +
+                               [f"good words and {i}" for i in range(60)], [1] * 100 + [0] * 60)
+    (found,) = toxicity.tag(docs([(1, text)]), field).collect()
+    assert len(found["spans"]) >= 60_000
+    assert all(set(text[s["start"]:s["end"]].split()) <= {"vile", "snarg"} for s in found["spans"][-50:])
+    model = language_id.fit(docs([(1, "the cat and the dog"), (2, "der Hund und die Katze")]).withColumn(
+        "lang", F.when(F.col("doc_id") == 1, "en").otherwise("de")))
+    assert model.predict("the dog and the cat " * 200_000)[0] == model.predict("the dog and the cat ")[0] == "en"
