@@ -31,7 +31,8 @@ def write_report(df: DataFrame, path: str, order_by=(), skip_empty: bool = False
     out = order_report(df, order_by) if order_by else df
     writer = out.write.mode("overwrite")
     if fmt == "csv":
-        writer = writer.options(header=True, escape='"', timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        writer = writer.options(header=True, escape='"', timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                                ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     writer.format(fmt).save(path)
     return True
 
