@@ -43,6 +43,7 @@ class Writer:
         self.at = 0
         self.spans: list[tuple[int, int]] = []
         self.attachments: list[tuple] = []
+        self.open_end = ""  # `<` and what backslashes follow it, if the last text ends so
 
     def write(self, text: str) -> None:
         self.out.append(text)
@@ -50,6 +51,7 @@ class Writer:
 
     def turn(self, role: str, parts: list) -> None:
         self.write(START + escape(role) + MIDDLE)
+        self.open_end = ""
         for part in parts:
             visit = getattr(self, f"visit_{part['type'] or 'text'}", None)
             if visit is None:
@@ -58,14 +60,21 @@ class Writer:
         self.write(END)
 
     def visit_text(self, part, role: str) -> None:
-        begin = self.at
-        self.write(escape(part["text"] or ""))
+        # Texts that follow each other are escaped as one, so that no control
+        # string begins in one and ends in the next.
+        begin, text = self.at, self.open_end + (part["text"] or "")
+        self.write(escape(text)[len(self.open_end):])
+        before = text.rstrip("\\")
+        self.open_end = text[len(before) - 1:] if before.endswith("<") else ""
         if role == self.trained_role and self.at > begin:
+            if self.spans and self.spans[-1][1] == begin:
+                begin = self.spans.pop()[0]
             self.spans.append((begin, self.at))
 
     def _attach(self, part, role: str) -> None:
         self.attachments.append((part["type"], part["ref"], part["tokens"] or 0, self.at))
         self.write(PLACEHOLDERS[part["type"]])
+        self.open_end = ""
 
     visit_image = visit_audio = visit_document = _attach
 
