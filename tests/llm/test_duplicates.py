@@ -155,6 +155,22 @@ def test_repeated_passages(docs, odd_docs):
         assert row["phrases"] == row["copy"] == "own"
     assert repeated_passages.remove_repeats(docs([])).count() == 0
 
+    words = {r["doc_id"]: (r["text"] or "").encode().split() for r in table.collect()}
+    factors = repeated_passages.parse(table).collect()
+    for f in factors:
+        length = f["end"] - f["start"]
+        assert f["source"] < f["doc_id"] and length >= 50
+        assert words[f["doc_id"]][f["start"]:f["end"]] == words[f["source"]][f["source_start"]:][:length]
+
+
+def test_factors_are_as_long_as_their_source_allows(docs):
+    words = [f"v{i}" for i in range(400)]
+    rows = [(1, words[:200]), (2, words[120:400]), (3, ["new", *words[:300], "end", *words[330:390]])]
+    found = repeated_passages.parse(docs([(i, " ".join(w)) for i, w in rows])).collect()
+    # Between the first two factors, phrases that only document 2 has begin at word 151.
+    assert sorted(tuple(f) for f in found) == [
+        (2, 0, 80, 1, 120), (3, 1, 201, 1, 0), (3, 152, 301, 2, 31), (3, 302, 362, 2, 210)]
+
 
 def test_sketches_tell_containment(docs, odd_docs):
     random.seed(5)
