@@ -3,12 +3,14 @@
 The state holds, for each text digest ever seen, the identifier and the place
 of the row that stays and the number of rows. It never expires: run again with
 the same work folder, new rows are compared with all earlier ones. Texts of
-equal digest are then compared in full.
+equal digest are then compared in full, those of earlier runs by reading them
+again from their places.
 """
 
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +58,17 @@ def _follow(spark: SparkSession, entries: DataFrame, path: str, checkpoint: str)
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def _read_again(entries: DataFrame) -> DataFrame:
+    """The entries with their texts, from the files that their locators name."""
+    spark = entries.sparkSession
+    files = [unquote(row[0]) for row in
+             entries.select(F.substring_index("locator", "#", 1)).distinct().toLocalIterator()]
+    if not files:
+        return entries.withColumn("text", F.lit(""))
+    texts = located(spark.read.parquet(*files)).select("locator", ascii_lower(F.col("text")).alias("text"))
+    return entries.join(texts, "locator")
+
+
 def deduplicate(docs: DataFrame, work: str | None = None, digest=text_digest) -> DataFrame:
     """For each row of `docs` (doc_id, text, locator), which row of equal texts
     stays: doc_id, locator, digest, keep_id, keep_locator, group_size, kept.
@@ -66,21 +79,26 @@ def deduplicate(docs: DataFrame, work: str | None = None, digest=text_digest) ->
     group has one. `locator` must differ for every row, as `located` makes it.
 
     work: folder of the state, a new one in the shared folder by default. Given
-    one that was used before, new texts also meet those of earlier runs, by
-    their digests alone. digest: what texts are compared by first.
+    one that was used before, new texts also meet those of earlier runs, whose
+    files must still be in their places. digest: what texts are compared by
+    first.
     """
-    spark = docs.sparkSession
+    spark, lasting = docs.sparkSession, work is not None
     work, run = work or shared_dir(spark, "exact-dedup"), uuid.uuid4().hex
     texts = docs.select("doc_id", "locator", ascii_lower(F.col("text")).alias("text"))
     texts = texts.withColumn("digest", digest(F.col("text")))
     texts.drop("text").write.parquet(f"{work}/entries/run={run}")
     entries = spark.read.parquet(f"{work}/entries")
     state = _follow(spark, entries, f"{work}/entries", f"{work}/checkpoint")
+    earlier = entries.filter(F.col("run") != run).drop("run")
     entries = entries.filter(F.col("run") == run).drop("run")
 
     # The texts of digests that were hit again. Copies are counted in two
     # steps, so a text that was copied very often doesn't fall to one task.
     hit = texts.join(state.filter("group_size > 1").select("digest"), "digest")
+    if lasting:
+        met = written(earlier.join(entries.select("digest"), "digest", "left_semi"), "digests-met-again")
+        hit = hit.unionByName(_read_again(met))
     totals = F.max("keep").alias("keep"), F.sum("group_size").alias("group_size")
     exact = (hit.select("digest", "text", F.struct("doc_id", "locator").alias("keep"),
                         F.lit(1).cast("long").alias("group_size"),

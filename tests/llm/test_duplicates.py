@@ -49,6 +49,17 @@ def test_exact_state_lasts(spark, docs, scratch):
     assert {r["doc_id"]: r["group_size"] for r in found} == {3: 2, 4: 1}
 
 
+def test_texts_of_earlier_runs_are_compared_in_full(spark, docs, scratch):
+    length = lambda text: F.length(text).cast("string")  # most texts of this test clash
+    runs = [[(1, "one"), (9, "two"), (2, "three")], [(3, "ONE"), (4, "six"), (5, "four")], [(6, "Two"), (7, "one")]]
+    found = [exact_dedup.deduplicate(from_files(spark, docs(rows), f"{scratch}/a folder {i}"), f"{scratch}/work", length)
+             .select("doc_id", "keep_id", "group_size", "kept").collect() for i, rows in enumerate(runs)]
+    assert [sorted(tuple(r) for r in rows) for rows in found] == [
+        [(1, 1, 1, True), (2, 2, 1, True), (9, 9, 1, True)],
+        [(3, 3, 2, True), (4, 4, 1, True), (5, 5, 1, True)],
+        [(6, 9, 2, False), (7, 7, 3, True)]]
+
+
 def test_exact_empty(spark, docs, scratch):
     assert exact_dedup.deduplicate(from_files(spark, docs([]), scratch)).count() == 0
 
