@@ -9,7 +9,7 @@ costs no more than one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.functions import drop_suffix, endswith_not
@@ -73,20 +73,39 @@ def merge_folder(state: DataFrame, folder: DataFrame) -> DataFrame:
 
     ``state`` has the columns of :func:`current_transactions`. The result
     is the same as recomputing the state from all folders, so the merge is
-    idempotent and order-independent.
+    idempotent and order-independent. If a folder is delivered again with other
+    rows, the new ones count.
     """
-    as_state = current_transactions(folder)
-    both = state.unionByName(as_state)
+    as_state = current_transactions(folder).withColumn("_new", F.lit(True))
+    both = state.withColumn("_new", F.lit(False)).unionByName(as_state)
     payload = F.struct(*[F.col(c) for c in TXN_COLUMNS if c != "transaction_guid"])
     reduced = (both.groupBy("transaction_guid")
                .agg(F.min("first_seen").alias("first_seen"),
                     F.max("last_seen").alias("last_seen"),
-                    F.max_by(payload, F.col("last_seen")).alias("_row")))
+                    F.max_by(payload, F.struct("last_seen", "_new")).alias("_row")))
     return reduced.select("transaction_guid", "first_seen", "last_seen",
                           *[F.col(f"_row.{c}").alias(c)
                             for c in TXN_COLUMNS if c != "transaction_guid"])
 
 
+def first_folder(txns: DataFrame, column: str = "first_seen") -> Column:
+    """The part of the kept table that holds a GUID: its earliest folder."""
+    return F.coalesce(txns[column].cast("string"), F.lit("undated"))
+
+
+def parts_touched(state: DataFrame, folder: DataFrame) -> DataFrame:
+    """The parts of the kept table with GUIDs of a new folder, and those that
+    the folder's other GUIDs go to.
+
+    Only two columns of the kept table are read, and the folder's GUIDs are the
+    small side of the join.
+    """
+    known = state.select("transaction_guid", first_folder(state).alias("part"))
+    sent = folder.select("transaction_guid").distinct()
+    resent = known.join(sent, known["transaction_guid"].eqNullSafe(sent["transaction_guid"]), "left_semi")
+    return resent.select("part").union(folder.select(first_folder(folder, "snapshot_date"))).distinct()
+
+
 def restatements(txns: DataFrame) -> DataFrame:
     """GUIDs sent in two or more folders, and whether the amount changed."""
     return (txns.groupBy("transaction_guid")

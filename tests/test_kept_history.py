@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import spark_rows
-from ledgermatch.plans import breaks, reports
+from ledgermatch.plans import audit, breaks, reports
 from ledgermatch.sources.parts import PartedTables
 from ledgermatch.sources.sinks import entity_bucket
 from ledgermatch.sources.tables import read_feed
@@ -18,7 +18,7 @@ def lake(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
 
     def make(name, **changed):
-        for feed in ("book_positions", "custodian_lots", "securities", "api_responses"):
+        for feed in ("book_positions", "custodian_lots", "securities", "api_responses", "custodian_txns"):
             rows = read_feed(spark, root, feed)
             changed.get(feed, lambda df: df)(rows).write.parquet(f"{scratch}/{name}/{feed}.parquet")
         return f"{scratch}/{name}"
@@ -96,3 +96,30 @@ def test_nav_history_resumes(spark, lake, scratch, monkeypatch):
         reports.nav_history_assembly(spark, changed)) != whole
     bucket = spark.range(1).select(entity_bucket(F.lit(newest["entity_id"]))).first()[0]
     assert {p.split("-")[1] for p, f in parts.items() if tables.read("history", reports.rep.NAV_ROWS, [p]).inputFiles() != f} == {str(bucket)}
+
+
+def test_transactions_are_merged_folder_by_folder(spark, lake, scratch):
+    root, out = lake("all"), f"{scratch}/transactions"
+    schema = audit.custodian_transaction_current(spark, root).schema
+    days = [r[0] for r in read_feed(spark, root, "custodian_txns").select("snapshot_date").distinct()
+            .sort("snapshot_date").collect()]
+    # An older folder comes late, the others in order; a row without a GUID is sent each day.
+    unnamed = lambda df: df.unionByName(df.groupBy("snapshot_date").agg(F.first(F.struct(
+        *[c for c in df.columns if c != "snapshot_date"])).alias("r")).select(
+        "snapshot_date", F.lit(None).cast("string").alias("transaction_guid"), F.lit("A").alias("account_code"),
+        *[F.col(f"r.{c}") if c == "trade_date" else F.lit(None).cast(df.schema[c].dataType).alias(c)
+          for c in df.columns if c not in ("snapshot_date", "transaction_guid", "account_code")]))
+    tables, files = PartedTables(spark, out), {}
+    for n, seen in enumerate(([0, 2, 3], [0, 2, 3, 4], [0, 1, 2, 3, 4], range(len(days)))):
+        part = lake(f"run-{n}", custodian_txns=lambda df: unnamed(df.filter(
+            F.col("snapshot_date").isin([days[i] for i in seen]))))
+        whole = spark_rows(audit.custodian_transaction_current(spark, part))
+        assert spark_rows(audit.custodian_transaction_current(spark, part, out)) == whole
+        before, files = files, {p: tables.read("transactions", schema, [p]).inputFiles() for p in tables.parts("transactions")}
+        if n == 1:  # some folder had none of its transactions sent again
+            assert any(files[p] == before[p] for p in before)
+        # The same folder again, and nothing new, change nothing.
+        assert spark_rows(audit.custodian_transaction_current(spark, part, out, dates=[days[0]])) == whole
+        files = {p: tables.read("transactions", schema, [p]).inputFiles() for p in tables.parts("transactions")}
+        assert spark_rows(audit.custodian_transaction_current(spark, part, out)) == whole
+        assert files == {p: tables.read("transactions", schema, [p]).inputFiles() for p in tables.parts("transactions")}
