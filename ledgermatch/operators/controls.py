@@ -67,9 +67,7 @@ def unit_rollforward(lots: DataFrame, txns: DataFrame, securities: DataFrame) ->
     transaction moves units in the period of its trade date. Cash is left out,
     as it moves by amount. The periods are bounded by the calendar and broadcast.
     """
-    dates = lots.select("snapshot_date").filter("snapshot_date IS NOT NULL").distinct()
-    periods = dates.withColumn(
-        "opened", F.lag("snapshot_date").over(Window.orderBy("snapshot_date"))).filter("opened IS NOT NULL")
+    periods = snapshot_periods(lots)
     ends = periods.select("snapshot_date", F.explode(F.create_map(
         F.lit("opening"), F.col("opened"), F.lit("closing"), F.col("snapshot_date"))).alias("_role", "_date"))
     days = periods.select("snapshot_date", F.explode(F.sequence(
@@ -94,6 +92,79 @@ def unit_rollforward(lots: DataFrame, txns: DataFrame, securities: DataFrame) ->
     ).filter("unexplained_units != 0")
 
 
+def snapshot_periods(lots: DataFrame) -> DataFrame:
+    """Each snapshot date but the first, and the one before it (``opened``)."""
+    dates = lots.select("snapshot_date").filter("snapshot_date IS NOT NULL").distinct()
+    return dates.withColumn(
+        "opened", F.lag("snapshot_date").over(Window.orderBy("snapshot_date"))).filter("opened IS NOT NULL")
+
+
+def usd_rates(fx: DataFrame) -> DataFrame:
+    """Units of each currency for a US dollar, on every calendar day."""
+    return mkt.fx_rates_filled(fx, mkt.USD).select(
+        F.col("rate_date").alias("snapshot_date"), F.col("foreign_name").alias("_currency"),
+        F.col("rate").alias("_rate"))
+
+
+def _in_usd(amount: str) -> F.Column:
+    return safe_div(amount, F.when(F.col("_currency") == mkt.USD, 1.0).otherwise(F.col("_rate")))
+
+
+def account_values(lots: DataFrame, securities: DataFrame, rates: DataFrame) -> DataFrame:
+    """USD value (null if no lot has one) and unvalued lots per day and account."""
+    currencies = securities.groupBy("security_id").agg(F.min("currency").alias("_currency"))
+    valued = (lots.select("snapshot_date", "account_code", "security_id", "mv_local")
+              .join(currencies, "security_id", "left")
+              .join(F.broadcast(rates), ["snapshot_date", "_currency"], "left"))
+    return (valued.withColumn("_usd", _in_usd("mv_local")).groupBy("snapshot_date", "account_code")
+            .agg(F.sum("_usd").alias("_usd"), F.count_if(F.col("_usd").isNull()).alias("_unvalued")))
+
+
+def account_performance(lots: DataFrame, txns: DataFrame, securities: DataFrame, fx: DataFrame) -> DataFrame:
+    """Each account's gain and return from one snapshot date to the next.
+
+    The gain is what the value changed by beyond the money and securities moved
+    in or out, so income and fees stay in it. Flows without a rate are only
+    counted. A return needs a dollar or more to start from; returns are linked
+    over the account's dates. All values are rounded at the end.
+    """
+    periods, rates = snapshot_periods(lots), usd_rates(fx)
+    ends = periods.select(F.col("snapshot_date").alias("_closed"), F.explode(F.create_map(
+        F.lit("opening"), F.col("opened"), F.lit("closing"), F.col("snapshot_date"))).alias("_role", "snapshot_date"))
+    days = periods.select(F.col("snapshot_date").alias("_closed"), F.explode(F.sequence(
+        F.date_add("opened", 1), F.col("snapshot_date"))).alias("snapshot_date"))
+
+    held = (account_values(lots, securities, rates).join(F.broadcast(ends), "snapshot_date")
+            .select("_closed", "account_code", "_role", "_usd"))
+    inflow = F.col("transaction_code").isin(*txn.VALUE_INFLOW_CODES)
+    moves = txn.current_transactions(txns).filter(
+        inflow | F.col("transaction_code").isin(*txn.VALUE_OUTFLOW_CODES)).select(
+        F.col("trade_date").alias("snapshot_date"), "account_code", F.col("currency").alias("_currency"),
+        F.when(inflow, F.abs("amount")).otherwise(-F.abs("amount")).alias("_amount"))
+    flows = (moves.join(F.broadcast(days), "snapshot_date")
+             .join(F.broadcast(rates), ["snapshot_date", "_currency"], "left")
+             .select("_closed", "account_code", F.lit("flows").alias("_role"), _in_usd("_amount").alias("_usd")))
+
+    def total(role: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("_role") == role, F.col("_usd"))), F.lit(0.0)).alias(role)
+
+    daily = held.unionByName(flows).groupBy(F.col("_closed").alias("snapshot_date"), "account_code").agg(
+        total("opening"), total("flows"), total("closing"),
+        F.count_if((F.col("_role") == "flows") & F.col("_usd").isNull()).alias("unvalued_flows"))
+    invested = F.col("opening") + F.col("flows")
+    so_far = (Window.partitionBy("account_code").orderBy("snapshot_date")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    growth = F.product(F.coalesce(F.col("_return") + 1, F.lit(1.0))).over(so_far)
+    linked = (daily.withColumn("gain", F.col("closing") - invested)
+              .withColumn("_return", F.when(invested >= 1, F.col("gain") / invested))
+              .withColumn("_linked", F.when(F.count("_return").over(so_far) > 0, growth - 1)))
+    return linked.select(
+        "snapshot_date", "account_code", round_half_even("opening", 2).alias("opening_usd"),
+        round_half_even("flows", 2).alias("net_flows_usd"), round_half_even("closing", 2).alias("closing_usd"),
+        round_half_even("gain", 2).alias("gain_usd"), round_half_even("_return", 6).alias("daily_return"),
+        round_half_even("_linked", 6).alias("linked_return"), "unvalued_flows")
+
+
 def household_assets(lots: DataFrame, securities: DataFrame, fx: DataFrame,
                      accounts: DataFrame, clients: DataFrame) -> DataFrame:
     """Custodian market value per day and household, in USD and CAD.
@@ -102,17 +173,8 @@ def household_assets(lots: DataFrame, securities: DataFrame, fx: DataFrame,
     several households counts fully in each, one in none under null. Lots are
     summed per day and account before households come in.
     """
-    currencies = securities.groupBy("security_id").agg(F.min("currency").alias("_currency"))
-    filled = mkt.fx_rates_filled(fx, mkt.USD).select(
-        F.col("rate_date").alias("snapshot_date"), F.col("foreign_name").alias("_currency"),
-        F.col("rate").alias("_rate"))
-    valued = (lots.select("snapshot_date", "account_code", "security_id", "mv_local")
-              .join(currencies, "security_id", "left")
-              .join(F.broadcast(filled), ["snapshot_date", "_currency"], "left"))
-    usd = safe_div("mv_local", F.when(F.col("_currency") == mkt.USD, 1.0).otherwise(F.col("_rate")))
-    by_account = (valued.withColumn("_usd", usd).groupBy("snapshot_date", "account_code")
-                  .agg(F.sum("_usd").alias("_usd"), F.count_if(F.col("_usd").isNull()).alias("_unvalued")))
-
+    filled = usd_rates(fx)
+    by_account = account_values(lots, securities, filled)
     households = (accounts.select("account_code", F.col("client_code").alias("client_id"))
                   .join(clients, "client_id").filter("household_id IS NOT NULL")
                   .select("account_code", "household_id").distinct())

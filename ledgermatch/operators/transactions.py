@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.functions import drop_suffix, endswith_not
+from ledgermatch.functions import drop_suffix, endswith_not, round_half_even
+from ledgermatch.operators.positions import exact_sum
 
 TXN_COLUMNS = ("transaction_guid", "account_code", "security_id1",
                "transaction_code", "trade_date", "settle_date", "quantity",
@@ -128,9 +129,41 @@ def unmapped_transactions(current: DataFrame, mapped: DataFrame) -> DataFrame:
         "amount", "last_seen")
 
 
+def mapped_values(current: DataFrame, mapped: DataFrame) -> DataFrame:
+    """Each current transaction with legs in the book, and whether these carry
+    its amount, account and trade date.
+
+    Legs are reduced to one row for each transaction before the join: all of them
+    agree with the custodian when their least and greatest values do and none is
+    missing.
+    """
+    def same(leg: str, column: str) -> Column:
+        return F.coalesce((F.col(f"{leg}.low") == F.col(column)) & (F.col(f"{leg}.high") == F.col(column))
+                          & (F.col(f"{leg}.known") == F.col("legs")), F.lit(False))
+
+    def span(column: str) -> Column:
+        return F.struct(F.min(column).alias("low"), F.max(column).alias("high"), F.count(column).alias("known"))
+
+    legs = with_source_guid(mapped.distinct()).groupBy("transaction_guid").agg(
+        F.count(F.lit(1)).alias("legs"), exact_sum("amount").alias("book_amount"),
+        span("custodian_account_id").alias("_account"), span("trade_date").alias("_date"))
+    valued = (current.join(legs, "transaction_guid").withColumnRenamed("amount", "custodian_amount")
+              .withColumn("amount_diff", round_half_even(F.col("book_amount") - F.col("custodian_amount"), 2))
+              .withColumn("account_agrees", same("_account", "account_code"))
+              .withColumn("date_agrees", same("_date", "trade_date")))
+    return valued.select(
+        "transaction_guid", "account_code", "trade_date", "legs", "custodian_amount", "book_amount",
+        "amount_diff", "account_agrees", "date_agrees",
+        (F.coalesce(F.col("amount_diff") == 0, F.lit(False)) & F.col("account_agrees")
+         & F.col("date_agrees")).alias("reconciled"))
+
+
 # Transaction codes that add to or take from a position's units.
 UNIT_INFLOW_CODES = ("by", "ti")
 UNIT_OUTFLOW_CODES = ("sl", "to")
+# Those that bring value into an account or take it out, other than by trading.
+VALUE_INFLOW_CODES = ("dp", "ti")
+VALUE_OUTFLOW_CODES = ("wd", "to")
 
 
 def activity_by_key(current: DataFrame, since) -> DataFrame:

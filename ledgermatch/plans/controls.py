@@ -28,6 +28,12 @@ def household_assets_daily(spark: SparkSession, root: str) -> DataFrame:
                                      lake.accounts, lake.client_households)
 
 
+def account_daily_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's gain and return between snapshots, from custodian data alone."""
+    lake = Lake(spark, root)
+    return controls.account_performance(lake.custodian_lots, lake.custodian_txns, lake.securities, lake.fx_rates)
+
+
 def security_price_disagreements(spark: SparkSession, root: str,
                                  cash_alias: str = CUSTODIAN_CASH_ID) -> DataFrame:
     """Securities that book, custodian and market data price differently."""
