@@ -271,18 +271,20 @@ def daily_recon(book: DataFrame, lots: DataFrame, securities: DataFrame,
 def multi_day_recon(book: DataFrame, lots: DataFrame, securities: DataFrame,
                     cash_alias: str = CUSTODIAN_CASH_ID,
                     tolerances: Tolerances = DEFAULT_TOLERANCES,
-                    dates=None) -> DataFrame:
+                    dates=None, folder_dates: DataFrame | None = None) -> DataFrame:
     """The daily reconciliation of every custodian snapshot date at once.
 
     Book rows are used only for dates that have a custodian folder; the
-    set of folder dates is bounded by the calendar, so it is broadcast.
+    set of folder dates is bounded by the calendar, so it is broadcast. Where
+    ``lots`` are only some of the feed, ``folder_dates`` gives all its dates.
     """
     if dates is not None:
         dates = [F.lit(d).cast("date") for d in dates]
         lots = lots.filter(F.col("snapshot_date").isin(*dates))
         book = book.filter(F.col("position_date").isin(*dates))
-    folder_dates = lots.select(
-        F.col("snapshot_date").alias("position_date")).distinct()
+    if folder_dates is None:
+        folder_dates = lots.select("snapshot_date").distinct()
+    folder_dates = folder_dates.withColumnRenamed("snapshot_date", "position_date")
     book_live = book_rows(book).join(F.broadcast(folder_dates),
                                      "position_date", "left_semi")
     return reconcile(book_live, consolidate_lots(lots, cash_alias), securities,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.functions import as_date
 from ledgermatch.operators import breaks as brk
+from ledgermatch.operators import diagnosis
 from ledgermatch.operators import ledger
 from ledgermatch.operators import positions as pos
 from ledgermatch.operators import transactions as txn
@@ -14,12 +15,16 @@ from ledgermatch.plans.common import (
     distinct_dates, nth_latest_date, resolve_previous, resolve_since,
     resolve_today,
 )
-from ledgermatch.session import shared_dir
+from ledgermatch.session import kept, shared_dir
 from ledgermatch.sources.parts import PartedTables
 from ledgermatch.sources.schemas import RECON_COLUMNS
 from ledgermatch.sources.tables import Lake
 
 BREAK_COLUMNS = RECON_COLUMNS + ("reconciled",)
+BREAK_REPORTS = ", ".join(
+    f"{c} " + ("date" if c.endswith("_date") else "boolean" if c.endswith("reconciled")
+               else "double" if c.startswith(pos.MEASURES) else "string")
+    for c in ("snapshot_date", *BREAK_COLUMNS))
 
 
 def _breaks_of(lake: Lake, date, cash_alias, tolerances) -> DataFrame:
@@ -283,3 +288,50 @@ def break_ledger(spark: SparkSession, root: str, out: str | None = None, dates=N
     listed = spark.createDataFrame([(d,) for d in known], days).withColumn("part", F.lit("all"))
     tables.commit(keys, runs, tables.stage("dates", listed, "part", None))
     return tables.read("runs", ledger.RUNS)
+
+
+def break_causes(spark: SparkSession, root: str,
+                 cash_alias: str = pos.CUSTODIAN_CASH_ID,
+                 tolerances: pos.Tolerances = pos.DEFAULT_TOLERANCES) -> DataFrame:
+    """Which feed faults or cleaning rules, if any, each break comes from.
+
+    All dates are reconciled once. Only the rows of breaks are then tried again
+    with each possible cause undone.
+    """
+    lake = Lake(spark, root)
+    keys = kept(_multi_day_breaks(lake, cash_alias, tolerances).select(*diagnosis.DATED_KEY).distinct(), "break-keys")
+    book, lots = diagnosis.rows_of_breaks(keys, lake.book_positions, lake.custodian_lots, cash_alias)
+    return diagnosis.break_causes(keys, kept(book, "book-of-breaks"), kept(lots, "lots-of-breaks"),
+                                  lake.securities, cash_alias, tolerances)
+
+
+def late_break_corrections(spark: SparkSession, root: str, out: str | None = None, cutoff_hour: int = 9,
+                           cash_alias: str = pos.CUSTODIAN_CASH_ID,
+                           tolerances: pos.Tolerances = pos.DEFAULT_TOLERANCES) -> DataFrame:
+    """What the morning's break reports got wrong because lots came late.
+
+    ``out`` (by default a fresh shared folder) gets each date's report as known
+    at the cut-off, and then, in one further commit, a corrected report for each
+    date that changed, together with the corrections; :func:`break_reports` reads
+    the reports. Only dates with late lots are reconciled a second time.
+    """
+    lake, tables = Lake(spark, root), PartedTables(spark, out or shared_dir(spark, "break-reports"))
+    lots, known = lake.custodian_lots, diagnosis.known_at_cutoff(cutoff_hour)
+    published = pos.breaks_only(pos.multi_day_recon(
+        lake.book_positions, lots.filter(known), lake.securities, cash_alias, tolerances,
+        folder_dates=lots.select("snapshot_date").distinct()))
+    tables.replace("reports", published, "snapshot_date", None)
+    late = distinct_dates(lots.filter(~known), "snapshot_date")
+    final = kept(pos.breaks_only(pos.multi_day_recon(lake.book_positions, lots, lake.securities, cash_alias,
+                                                     tolerances, late)), "final-breaks")
+    wrong = tables.stage("corrections", diagnosis.report_corrections(
+        tables.read("reports", published.schema, late), final), "snapshot_date", None)
+    changed = [as_date(d) for d in wrong.folders]
+    tables.commit(wrong, tables.stage("reports", final.filter(F.col("snapshot_date").isin(changed)),
+                                      "snapshot_date", changed))
+    return wrong.rows
+
+
+def break_reports(spark: SparkSession, out: str, dates=None) -> DataFrame:
+    """The latest break reports that :func:`late_break_corrections` published."""
+    return PartedTables(spark, out).read("reports", BREAK_REPORTS, dates)

@@ -44,6 +44,19 @@ def _transfer_values(base: str) -> str:
     return sql
 
 
+def _recon_of(book: str = "book_positions", lots: str = "custodian_lots") -> str:
+    """The reconciliation of all dates over changed book or custodian rows.
+
+    The dates stay those of the whole custodian feed.
+    """
+    sql = _read("_recon_all")
+    for table, rows, place in (("book_positions", book, "\n        WHERE position_date IN"),
+                               ("custodian_lots", lots, "\n    WHERE position_date IS NOT NULL")):
+        assert f"FROM {table}{place}" in sql
+        sql = sql.replace(f"FROM {table}{place}", f"FROM ({'SELECT * FROM ' + rows if ' ' not in rows else rows}) r{place}")
+    return sql
+
+
 def _parts() -> dict[str, str]:
     recon = _read("_recon")
     today = recon.replace("{DATE}", TODAY)
@@ -58,6 +71,17 @@ def _parts() -> dict[str, str]:
         "BREAKS_TODAY": breaks.format(today),
         "BREAKS_PREVIOUS": breaks.format(previous),
         "BREAKS_ALL": breaks.format(recon_all),
+        "BREAKS_KNOWN": breaks.format(_recon_of(lots=(
+            "SELECT * FROM custodian_lots WHERE loaded_at <= CAST(snapshot_date AS TIMESTAMP) + INTERVAL 9 HOUR"))),
+        "BREAKS_IF_LIVE": breaks.format(_recon_of(book="SELECT * REPLACE ('f' AS is_dead) FROM book_positions")),
+        "BREAKS_IF_WHOLE": breaks.format(_recon_of(book=(
+            "SELECT * REPLACE (split_part(account, '_', 1) AS account) FROM book_positions"))),
+        "BREAKS_IF_DATED": breaks.format(_recon_of(lots=(
+            "SELECT * REPLACE (snapshot_date AS position_date) FROM custodian_lots"))),
+        "BREAKS_IF_ONCE": breaks.format(_recon_of(lots="SELECT DISTINCT * FROM custodian_lots")),
+        "BREAKS_IF_PRICED": breaks.format(_recon_of(lots=(
+            "SELECT * REPLACE (max(price) OVER (PARTITION BY snapshot_date, account_code, security_id) AS price) "
+            "FROM custodian_lots"))),
         "NEW_BREAK_KEYS": _read("_new_break_keys"),
         "OPEN_KEYS": _read("_open_keys"),
         "CURRENT_TXNS": _read("_current_txns"),
