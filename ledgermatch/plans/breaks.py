@@ -311,27 +311,37 @@ def late_break_corrections(spark: SparkSession, root: str, out: str | None = Non
     """What the morning's break reports got wrong because lots came late.
 
     ``out`` (by default a fresh shared folder) gets each date's report as known
-    at the cut-off, and then, in one further commit, a corrected report for each
-    date that changed, together with the corrections; :func:`break_reports` reads
-    the reports. Only dates with late lots are reconciled a second time.
+    at the cut-off, and a corrected one for each date that changed;
+    :func:`break_reports` reads the latest of them. A later run leaves published
+    reports as they are and only adds those of new dates. Only dates with late
+    lots are reconciled a second time.
     """
     lake, tables = Lake(spark, root), PartedTables(spark, out or shared_dir(spark, "break-reports"))
     lots, known = lake.custodian_lots, diagnosis.known_at_cutoff(cutoff_hour)
-    published = pos.breaks_only(pos.multi_day_recon(
-        lake.book_positions, lots.filter(known), lake.securities, cash_alias, tolerances,
-        folder_dates=lots.select("snapshot_date").distinct()))
-    tables.replace("reports", published, "snapshot_date", None)
+
+    def report(rows: DataFrame, dates: list) -> DataFrame:
+        return pos.breaks_only(pos.multi_day_recon(
+            lake.book_positions, rows, lake.securities, cash_alias, tolerances, dates,
+            folder_dates=spark.createDataFrame([(d,) for d in dates], "snapshot_date date")))
+
+    done = tables.parts("dates")
+    if new := [d for d in distinct_dates(lots, "snapshot_date") if str(d) not in done]:
+        listed = spark.createDataFrame([(d,) for d in new], "snapshot_date date")
+        tables.commit(tables.stage("published", report(lots.filter(known), new), "snapshot_date"),
+                      tables.stage("dates", listed, "snapshot_date"))
     late = distinct_dates(lots.filter(~known), "snapshot_date")
-    final = kept(pos.breaks_only(pos.multi_day_recon(lake.book_positions, lots, lake.securities, cash_alias,
-                                                     tolerances, late)), "final-breaks")
+    final = kept(report(lots, late), "final-breaks")
     wrong = tables.stage("corrections", diagnosis.report_corrections(
-        tables.read("reports", published.schema, late), final), "snapshot_date", None)
+        tables.read("published", BREAK_REPORTS, late), final), "snapshot_date", None)
     changed = [as_date(d) for d in wrong.folders]
-    tables.commit(wrong, tables.stage("reports", final.filter(F.col("snapshot_date").isin(changed)),
-                                      "snapshot_date", changed))
+    tables.commit(wrong, tables.stage("corrected", final.filter(F.col("snapshot_date").isin(changed)),
+                                      "snapshot_date", None))
     return wrong.rows
 
 
-def break_reports(spark: SparkSession, out: str, dates=None) -> DataFrame:
-    """The latest break reports that :func:`late_break_corrections` published."""
-    return PartedTables(spark, out).read("reports", BREAK_REPORTS, dates)
+def break_reports(spark: SparkSession, out: str) -> DataFrame:
+    """The latest break report of each date that :func:`late_break_corrections`
+    wrote: the corrected one where there is one."""
+    tables = PartedTables(spark, out)
+    right = set(tables.parts("published")) - set(tables.parts("corrections"))
+    return tables.read("published", BREAK_REPORTS, right).unionByName(tables.read("corrected", BREAK_REPORTS))

@@ -12,7 +12,7 @@ from ledgermatch.plans import breaks
 from ledgermatch.sources import schemas
 from ledgermatch.sources.parts import PartedTables
 
-D1, D2, D3 = (dt.date(2026, 3, d) for d in (2, 3, 4))
+D1, D2, D3, D4 = (dt.date(2026, 3, d) for d in (2, 3, 4, 5))
 
 
 def rows(spark, schema, values):
@@ -70,7 +70,22 @@ def test_only_reports_that_late_lots_change_are_published_again(spark, scratch):
     reports = breaks.break_reports(spark, out)
     assert spark_rows(reports.select("snapshot_date", "security_id", "units_diff")) == [
         ("2026-03-02", "T", 10.0), ("2026-03-02", "U", 50.0)]
-    assert PartedTables(spark, out).parts("corrections") == [str(D1), str(D2)]
+    tables = PartedTables(spark, out)
+    assert tables.parts("corrections") == [str(D1), str(D2)]
+    # One more date: only its report is published, the earlier ones stay.
+    before = set(tables.read("published", breaks.BREAK_REPORTS).inputFiles())
+    more = write(spark, f"{scratch}/more", book_positions=book, custodian_lots=lots + [lot(D4, "A", "S", 20.0)], securities=[])
+    assert spark_rows(breaks.late_break_corrections(spark, more, out)) == spark_rows(got)
+    assert before < set(tables.read("published", breaks.BREAK_REPORTS).inputFiles())
+    assert spark_rows(breaks.break_reports(spark, out).select("snapshot_date", "security_id", "units_diff")) == [
+        ("2026-03-02", "T", 10.0), ("2026-03-02", "U", 50.0), ("2026-03-05", "S", 20.0)]
+
+
+def test_no_late_lots_no_corrections(spark, scratch):
+    root = write(spark, f"{scratch}/lake", book_positions=[position(D1, "A", "S", 1.0)],
+                 custodian_lots=[lot(D1, "A", "S", 9.0)], securities=[])
+    assert breaks.late_break_corrections(spark, root, f"{scratch}/out").count() == 0
+    assert breaks.break_reports(spark, f"{scratch}/out").count() == 1
 
 
 def test_returns_leave_out_flows(spark):
