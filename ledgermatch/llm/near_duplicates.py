@@ -27,6 +27,8 @@ from ledgermatch.llm.tasks import map_columns, map_rows, written
 MAX_BITS = 4
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit, bits
 HUBS = 4_096
+DEALT = 100_000  # links for each task, if there are many
+HELD = 1_000_000  # nodes whose links a task holds at once
 GENERATOR = 0b110001110101  # x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1
 
 
@@ -199,27 +201,65 @@ def _links(fingerprints: DataFrame) -> DataFrame:
             .unionByName(map_columns(fingerprints, to_hubs, "a long, b long")).unionByName(between_hubs).distinct())
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """(node, root) for every node of `links` (a, b): the least node reachable.
+def shorten(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Links (a, b, changed) that connect the same nodes as those given, each
+    node with the least that it reaches by the links held at once.
+
+    The links of each a follow one another and are always held together.
+    """
+    above: dict = {}
+    given: dict = {}  # b of each a, None if that has changed or there are several
+
+    def top(node):
+        while (up := above.setdefault(node, node)) != node:
+            above[node] = above[up]
+            node = up
+        return node
+
+    def stars() -> Iterator[tuple]:
+        for node in above:
+            if (least := top(node)) != node:
+                yield node, least, given.get(node) != least
+
+    last = None
+    for a, b, changed in rows:
+        if len(above) > HELD and a != last:
+            yield from stars()
+            above.clear()
+            given.clear()
+        last = a
+        if changed or given.setdefault(a, b) != b:
+            given[a] = None
+        one, other = top(a), top(b)
+        above[max(one, other)] = min(one, other)
+    yield from stars()
 
-    Every round, nodes take the least root among their neighbours' and then
-    their root's root, so the number of rounds grows with the logarithm of the
-    longest path. Rounds end when no root changes.
+
+def connected(links: DataFrame) -> DataFrame:
+    """(node, root) for every node that `links` (a, b) join to another: the
+    least node reachable.
+
+    Links lead from a node to a lesser one. Every round, tasks link their nodes
+    with the least that they see connected, then links skip a node: they lead to
+    where that node's own link leads. Their number never grows, and the number of
+    rounds grows with the logarithm of the longest path. Rounds end when no link
+    changes. There are as many tasks as the links need, or as can run at once.
     """
-    edges = written(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "links")
-    roots = written(edges.groupBy("a").agg(F.min("b").alias("b"))
-                    .select(F.col("a").alias("node"), F.least("a", "b").alias("root")), "roots")
+    kind = links.schema["a"].dataType.simpleString()
+    schema = f"a {kind}, b {kind}, changed boolean"
+    # Shortened before they are dealt by node, so that no node has more links than there are tasks.
+    links = written(map_rows(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"),
+                                          F.lit(True).alias("changed")), shorten, schema), "links")
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, links.count() // DEALT)
     while True:
-        offers = (edges.join(roots, edges["b"] == roots["node"]).groupBy("a")
-                  .agg(F.min("root").alias("offer")))
-        nearer = (roots.join(offers, roots["node"] == offers["a"])
-                  .select("node", F.col("root").alias("old"), F.least("root", "offer").alias("root")))
-        over = roots.select(F.col("node").alias("root"), F.col("root").alias("above"))
-        moved = written(nearer.join(over, "root").select("node", "old", F.least("root", "above").alias("root")),
-                        "roots")
-        if moved.filter("root != old").isEmpty():
-            return moved.select("node", "root")
-        roots = moved.select("node", "root")
+        dealt = links.repartition("a").coalesce(tasks).sortWithinPartitions("a")
+        links = written(map_rows(dealt, shorten, schema), "links")
+        if links.filter("changed").isEmpty():
+            return (links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+                    .union(links.select("b", "b").distinct()))
+        over = links.groupBy(F.col("a").alias("via")).agg(F.min("b").alias("above"))
+        links = links.join(over, links["b"] == over["via"], "left").select(
+            "a", F.coalesce("above", "b").alias("b"), F.col("via").isNotNull().alias("changed"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4) -> DataFrame:

@@ -314,18 +314,20 @@ def linked_groups(near: DataFrame, roots: DataFrame, sets: DataFrame, docs: Data
             yield from compare([(group, piece, alone, shingles(text, width)) for _, group, piece, alone, text in own])
 
     def compare(own: list[tuple]) -> Iterator[tuple]:
-        count, groups = Counter(row[0] for row in own), Groups()
+        count = Counter(row[0] for row in own)
         own.sort(key=lambda row: (count[row[0]], row[0]))  # the largest group comes last and meets only others
         sizes = np.array([len(row[3]) for row in own])
         marks = np.stack([signature(row[3], FINE).astype(np.uint8) for row in own])
         ends = np.cumsum([count[group] for group in dict.fromkeys(row[0] for row in own)])
-        for i, end in enumerate(np.repeat(ends, np.diff(ends, prepend=0)).tolist()):
-            near = end + np.flatnonzero(100 * np.minimum(sizes[end:], sizes[i]) >= percent * np.maximum(sizes[end:], sizes[i]))
+        top = np.repeat(ends, np.diff(ends, prepend=0))  # what links have joined has one value
+        for i, end in enumerate(top.tolist()):
+            near = end + np.flatnonzero((top[end:] != top[i]) & (
+                100 * np.minimum(sizes[end:], sizes[i]) >= percent * np.maximum(sizes[end:], sizes[i])))
             near = near[(marks[near] == marks[i]).sum(axis=1) >= fine]
             for j in near.tolist():
                 (a, piece, alone, one), (b, other_piece, _, other) = own[i], own[j]
-                if (alone or piece != other_piece) and groups.top(a) != groups.top(b) and overlap(one, other, percent):
-                    groups.join(a, b)
+                if (alone or piece != other_piece) and top[i] != top[j] and overlap(one, other, percent):
+                    top[top == top[i]] = top[j]
                     yield a, b
 
     fine = least_matches(percent, FINE)

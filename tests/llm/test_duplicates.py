@@ -234,6 +234,25 @@ def test_a_large_group_of_fingerprints_needs_few_links(spark):
     assert {r["node"] for r in roots} == group and {r["root"] for r in roots} == {0}
 
 
+def test_long_paths_are_connected_in_few_rounds(spark, monkeypatch):
+    tables, written = [], near_duplicates.written
+    monkeypatch.setattr(near_duplicates, "written", lambda df, name: tables.append(written(df, name)) or tables[-1])
+    monkeypatch.setattr(near_duplicates, "DEALT", 50)
+    nodes = random.Random(7).sample(range(-10 ** 6, 10 ** 6), 600)
+    paths = [nodes[:400], nodes[400:599], nodes[599:] + [10 ** 6]]
+    links = [(a, b) for path in paths for a, b in zip(path, path[1:])]
+    found = near_duplicates.connected(spark.createDataFrame(links, "a long, b long").repartition(8)).collect()
+    assert sorted(map(tuple, found)) == sorted((node, min(path)) for path in paths for node in path)
+    assert sum(table.count() for table in tables) < 10 * len(links)
+
+
+def test_links_held_in_parts_stay_connected(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "HELD", 3)
+    links = [(5, 1, False), (6, 2, False), (7, 3, False), (7, 4, False), (7, 5, True), (8, 1, False), (9, 1, True)]
+    assert sorted(near_duplicates.shorten(iter(links))) == [
+        (4, 3, True), (5, 1, False), (5, 3, True), (6, 2, False), (7, 3, True), (8, 1, False), (9, 1, True)]
+
+
 def test_few_fingerprints_are_hubs(spark, monkeypatch):
     chosen = []
 
