@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from itertools import combinations, permutations
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -195,8 +196,9 @@ def _links(fingerprints: DataFrame) -> DataFrame:
 
     spread_out = map_columns(fingerprints, spread, "key long, fingerprint long")
     sorted_ = spread_out.repartition("key").sortWithinPartitions("key", "fingerprint")
-    between_hubs = fingerprints.sparkSession.createDataFrame(
-        np.array(hubs.links, np.uint64).reshape(-1, 2).view(np.int64).tolist(), "a long, b long")
+    # As an Arrow table, which needs no further Python workers to become rows.
+    between_hubs = fingerprints.sparkSession.createDataFrame(pa.table(
+        list(np.array(hubs.links, np.uint64).reshape(-1, 2).view(np.int64).T.copy()), names=["a", "b"]))
     return (map_columns(sorted_, meet, "a long, b long")
             .unionByName(map_columns(fingerprints, to_hubs, "a long, b long")).unionByName(between_hubs).distinct())
 

@@ -83,15 +83,14 @@ class Packer:
             yield from self._close(held)
 
 
-@functools.lru_cache(maxsize=2)
-def _encoder(vocabulary: bytes):
-    """Kept while a Python worker lives, as its cache fills with every task."""
+@functools.lru_cache(maxsize=1)
+def _encoding(vocabulary: bytes):
+    """Kept while a Python worker lives, unlike the pieces that a task has met:
+    those would take memory from all that runs on the executor later."""
     import tiktoken
 
     tokens, special = read_vocabulary(vocabulary)
-    encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=tokens,
-                                 special_tokens=special)
-    return by_pieces(lambda text: pack(encoding.encode(text, allowed_special="all")))
+    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens=special)
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024,
@@ -110,7 +109,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 1024,
         spec = share(docs.sparkSession, file.read())
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encode = _encoder(spec.value)
+        encoding = _encoding(spec.value)
+        encode = by_pieces(lambda text: pack(encoding.encode(text, allowed_special="all")))
         packer = Packer(capacity, TaskContext.get().partitionId() << 32)
         for doc_id, text in rows:
             ids, start = encode(text) + pack([end_id]), 0

@@ -1,5 +1,6 @@
 """Encoding and packing against the tokenizers' own libraries."""
 
+import gc
 import os
 
 import numpy as np
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 from ledgermatch.llm.byte_pieces import BytePieces, _load, build_model
 from ledgermatch.llm.packing import cut, pack_documents
 from ledgermatch.llm.subwords import SPLIT, read_ranks
+from ledgermatch.llm.tasks import map_rows
 
 TEXTS = ["it's  two  spaces", "a\n\nb \n c\t\td", " \n", "we'll  see　x ", "日本語 text 🙂 \x1c!", "<|endoftext|> in <|endoftext|>a",
          "\nstart", "end \n", "a\r\n b", "don't 12345 ... ---"]
@@ -68,3 +70,13 @@ def test_packing_keeps_every_id_once(docs, odd_docs, tokenizers):
 
 def test_empty_table(docs, tokenizers):
     assert pack_documents(docs([]), os.path.join(tokenizers, "byte_bpe_50k.json")).count() == 0
+
+
+def test_packing_leaves_no_pieces_in_workers(docs, tokenizers):
+    def held(rows):
+        list(rows)
+        yield (sum(type(x).__name__ == "_Pieces" and "remembered" in x for x in gc.get_objects()),)
+
+    some = docs([(i, "a remembered word") for i in range(40)]).repartition(4)
+    assert pack_documents(some, os.path.join(tokenizers, "byte_bpe_50k.json")).count() > 0
+    assert {row.n for row in map_rows(some.select("doc_id"), held, "n long").collect()} == {0}
